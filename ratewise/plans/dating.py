@@ -114,3 +114,105 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (standard SQL over tables registered under their input names),
+# stating what each job above returns; the tests compare the jobs with it.
+
+RATINGS_PER_RATER_SQL = """
+SELECT from_member_id, count(to_member_id) AS cnt
+FROM rating_history GROUP BY from_member_id
+"""
+
+COUNT_RATERS_SQL = """
+SELECT count(DISTINCT from_member_id) AS n FROM rating_history
+"""
+
+TOP_RATERS_SQL = """
+SELECT CAST(pos AS INTEGER) AS pos, from_member_id, cnt FROM (
+  SELECT from_member_id, cnt, row_number() OVER (ORDER BY cnt DESC, from_member_id) - 1 AS pos
+  FROM (SELECT from_member_id, count(to_member_id) AS cnt FROM rating_history GROUP BY from_member_id)
+) WHERE pos < 100
+"""
+
+TOP_RATERS_BY_GENDER_SQL = """
+WITH counts AS (
+  SELECT from_member_id, count(to_member_id) AS cnt FROM rating_history GROUP BY from_member_id),
+genders AS (
+  SELECT DISTINCT member_id, gender FROM member_genders WHERE gender IS NOT NULL),
+ranked AS (
+  SELECT g.gender, c.from_member_id, c.cnt,
+         row_number() OVER (PARTITION BY g.gender ORDER BY c.cnt DESC, c.from_member_id) - 1 AS idx
+  FROM counts c JOIN genders g ON c.from_member_id = g.member_id)
+SELECT gender, CAST(idx AS INTEGER) AS idx, from_member_id, cnt FROM ranked WHERE idx < 100
+"""
+
+RATING_FLOW_BY_GENDER_SQL = """
+WITH genders AS (
+  SELECT DISTINCT member_id, gender FROM member_genders WHERE gender IS NOT NULL)
+SELECT f.gender AS from_gender, t.gender AS to_gender, count(*) AS n_ratings, avg(h.rating) AS avg_rating
+FROM rating_history h
+JOIN genders f ON h.from_member_id = f.member_id
+JOIN genders t ON h.to_member_id = t.member_id
+WHERE h.to_member_id IS NOT NULL AND h.rating IS NOT NULL
+GROUP BY f.gender, t.gender
+"""
+
+HISTORY_HEAD_ROWS_SQL = """
+SELECT line_no, from_member_id, to_member_id, rating FROM rating_history ORDER BY line_no LIMIT 25
+"""
+
+HISTORY_ROW_INDEX_SQL = """
+SELECT line_no, row_number() OVER (ORDER BY line_no) - 1 AS idx FROM rating_history
+"""
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'rating_messages' AS table_name, count(*) AS n_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT topic_partition, msg_offset FROM rating_messages)) AS n_keys
+FROM rating_messages
+UNION ALL
+SELECT 'rating_history', count(*), count(DISTINCT line_no) FROM rating_history
+UNION ALL
+SELECT 'member_genders', count(*), count(DISTINCT member_id) FROM member_genders
+UNION ALL
+SELECT 'movie_catalog', count(*), count(DISTINCT movie_id) FROM movie_catalog
+UNION ALL
+SELECT 'movie_scores', count(*),
+       (SELECT count(*) FROM (SELECT DISTINCT user_id, movie_id FROM movie_scores)) FROM movie_scores
+"""
+
+GENDER_TABLE_REGISTER_SQL = """
+SELECT member_id, gender FROM member_genders
+"""
+
+FORMAT_RATING_LINES_SQL = """
+SELECT line_no, CAST(from_member_id AS VARCHAR) AS msg_key,
+       CAST(from_member_id AS VARCHAR) || ',' || CAST(to_member_id AS VARCHAR) || ',' || CAST(rating AS VARCHAR)
+         AS msg_value
+FROM rating_history
+WHERE from_member_id IS NOT NULL AND to_member_id IS NOT NULL AND rating IS NOT NULL
+"""
+
+RATING_HISTORY_CHECKS_SQL = """
+WITH ids AS (
+  SELECT from_member_id AS id FROM rating_history
+  UNION SELECT to_member_id FROM rating_history WHERE to_member_id IS NOT NULL),
+pairs AS (
+  SELECT count(*) AS n_pairs FROM (
+    SELECT DISTINCT from_member_id, to_member_id FROM rating_history WHERE to_member_id IS NOT NULL))
+SELECT count(*) AS n_rows,
+       count(*) FILTER (WHERE to_member_id IS NULL) AS n_null_to,
+       count(*) FILTER (WHERE rating IS NULL) AS n_null_rating,
+       count(*) FILTER (WHERE from_member_id = to_member_id) AS n_self,
+       (SELECT n_pairs FROM pairs) AS n_pairs,
+       count(*) FILTER (WHERE to_member_id IS NOT NULL) - (SELECT n_pairs FROM pairs) AS n_repeat_rows,
+       (SELECT count(*) FROM ids WHERE id NOT IN (SELECT member_id FROM member_genders)) AS n_unknown
+FROM rating_history
+"""
+
+MEMBER_GENDER_CONFLICTS_SQL = """
+SELECT member_id, list_sort(list(DISTINCT gender) FILTER (WHERE gender IS NOT NULL)) AS genders,
+       count(*) AS n_rows
+FROM member_genders GROUP BY member_id
+HAVING count(DISTINCT gender) > 1
+"""

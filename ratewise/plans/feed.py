@@ -116,3 +116,136 @@ def received_box_batch_time(spark: SparkSession, folder: str) -> DataFrame:
 def approx_received_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per-gender summary with sketched quartiles, for very large live tables."""
     return received.approx_box_by_gender(received_totals_by_gender(spark, folder))
+
+
+# Reference SQL (standard SQL over tables registered under their input names),
+# stating what each job above returns; the tests compare the jobs with it.
+
+# Distinct messages with their three parsed fields and the reject reason.
+MESSAGES_CTE = """
+msgs AS (SELECT DISTINCT msg_offset, topic_partition, msg_key, msg_value, msg_ts FROM rating_messages),
+fields AS (
+  SELECT *, string_split(msg_value, ',') AS parts FROM msgs),
+typed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(parts[1], ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(parts[1], ' ') AS BIGINT) END AS f1,
+    CASE WHEN regexp_full_match(parts[2], ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(parts[2], ' ') AS BIGINT) END AS f2,
+    CASE WHEN regexp_full_match(parts[3], ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(parts[3], ' ') AS BIGINT) END AS f3
+  FROM fields),
+classified AS (
+  SELECT *,
+    CASE WHEN msg_value IS NULL THEN 'null'
+         WHEN msg_value = '' THEN 'empty'
+         WHEN len(parts) < 3 THEN 'short'
+         WHEN f1 IS NULL OR f2 IS NULL OR f3 IS NULL THEN 'bad_number' END AS reason,
+    (epoch_ms(msg_ts) - epoch_ms(msg_ts) % 2000) + 2000 AS batch_time
+  FROM typed),
+accepted AS (
+  SELECT topic_partition, msg_offset, f1 AS from_member_id, f2 AS to_member_id, f3 AS rating, msg_ts, batch_time
+  FROM classified WHERE reason IS NULL),
+live AS (
+  SELECT from_member_id, to_member_id,
+         arg_max(rating, (msg_offset, topic_partition)) AS rating,
+         arg_max(batch_time, (msg_offset, topic_partition)) AS batch_time
+  FROM accepted GROUP BY from_member_id, to_member_id),
+genders AS (SELECT DISTINCT member_id, gender FROM member_genders WHERE gender IS NOT NULL)
+"""
+
+MESSAGE_DEDUP_SQL = """
+SELECT DISTINCT msg_offset, topic_partition, msg_key, msg_value, msg_ts FROM rating_messages
+"""
+
+PARSE_RATING_LINES_SQL = "WITH " + MESSAGES_CTE + """
+SELECT topic_partition, msg_offset, from_member_id, to_member_id, rating, msg_ts FROM accepted
+"""
+
+RATING_LINE_REJECTS_SQL = "WITH " + MESSAGES_CTE + """
+SELECT topic_partition, msg_offset, msg_key, msg_value, msg_ts, reason FROM classified WHERE reason IS NOT NULL
+"""
+
+STAMP_BATCH_TIME_SQL = "WITH " + MESSAGES_CTE + """
+SELECT topic_partition, msg_offset, msg_ts, batch_time FROM classified
+"""
+
+LIVE_RATINGS_SQL = "WITH " + MESSAGES_CTE + """
+SELECT from_member_id, to_member_id, rating, batch_time FROM live
+"""
+
+LIVE_RATINGS_AS_OF_SQL = "WITH " + MESSAGES_CTE + """
+SELECT from_member_id, to_member_id,
+       arg_max(rating, (msg_offset, topic_partition)) AS rating,
+       arg_max(batch_time, (msg_offset, topic_partition)) AS batch_time
+FROM accepted WHERE batch_time <= 1777896000000
+GROUP BY from_member_id, to_member_id
+"""
+
+LATE_MESSAGES_SQL = """
+WITH msgs AS (SELECT DISTINCT topic_partition, msg_offset, msg_ts FROM rating_messages),
+prior AS (
+  SELECT *, max(msg_ts) OVER (PARTITION BY topic_partition ORDER BY msg_offset
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_prior_ts
+  FROM msgs)
+SELECT topic_partition, msg_offset, msg_ts, max_prior_ts, epoch_ms(max_prior_ts) - epoch_ms(msg_ts) AS lag_ms
+FROM prior WHERE epoch_ms(max_prior_ts) - epoch_ms(msg_ts) > 10000
+"""
+
+BATCH_ROW_COUNTS_SQL = "WITH " + MESSAGES_CTE + """
+SELECT batch_time, count(*) AS n_messages, count(*) FILTER (WHERE reason IS NULL) AS n_accepted,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS n_rejected
+FROM classified GROUP BY batch_time
+"""
+
+REJECT_COUNTS_BY_REASON_SQL = "WITH " + MESSAGES_CTE + """,
+hours AS (SELECT date_trunc('hour', msg_ts) AS hour_start, count(*) AS n FROM classified GROUP BY 1)
+SELECT c.hour_start, c.reason, c.n_rejects, c.n_rejects / h.n AS share
+FROM (SELECT date_trunc('hour', msg_ts) AS hour_start, reason, count(*) AS n_rejects
+      FROM classified WHERE reason IS NOT NULL GROUP BY 1, 2) c
+JOIN hours h ON c.hour_start = h.hour_start
+"""
+
+RATING_VALUE_HISTOGRAM_SQL = "WITH " + MESSAGES_CTE + """
+SELECT rating, count(*) AS n_pairs, count(*) / (SELECT count(*) FROM live) AS share FROM live GROUP BY rating
+"""
+
+RECEIVED_TOTALS_SQL = "WITH " + MESSAGES_CTE + """
+SELECT to_member_id AS member_id, CAST(sum(rating) AS BIGINT) AS total FROM live GROUP BY to_member_id
+"""
+
+RECEIVED_TOTALS_BY_GENDER_SQL = "WITH " + MESSAGES_CTE + """,
+totals AS (SELECT to_member_id AS member_id, CAST(sum(rating) AS BIGINT) AS total FROM live GROUP BY 1)
+SELECT t.member_id, g.gender, t.total FROM totals t JOIN genders g ON t.member_id = g.member_id
+"""
+
+GENDER_COUNT_MIN_MAX_SQL = "WITH " + MESSAGES_CTE + """,
+totals AS (SELECT to_member_id AS member_id, CAST(sum(rating) AS BIGINT) AS total FROM live GROUP BY 1)
+SELECT g.gender, count(*) AS n, min(t.total) AS min_total, max(t.total) AS max_total
+FROM totals t JOIN genders g ON t.member_id = g.member_id GROUP BY g.gender
+"""
+
+RECEIVED_POSITIONS_BY_GENDER_SQL = "WITH " + MESSAGES_CTE + """,
+totals AS (SELECT to_member_id AS member_id, CAST(sum(rating) AS BIGINT) AS total FROM live GROUP BY 1)
+SELECT g.gender, t.member_id, t.total,
+       row_number() OVER (PARTITION BY g.gender ORDER BY t.total, t.member_id) - 1 AS pos
+FROM totals t JOIN genders g ON t.member_id = g.member_id
+"""
+
+
+def _box_sql(column: str) -> str:
+    return "WITH " + MESSAGES_CTE + f""",
+totals AS (SELECT to_member_id AS member_id, CAST(sum({column}) AS BIGINT) AS total FROM live GROUP BY 1),
+pos AS (
+  SELECT g.gender, t.total,
+         row_number() OVER (PARTITION BY g.gender ORDER BY t.total, t.member_id) - 1 AS pos,
+         count(*) OVER (PARTITION BY g.gender) AS n
+  FROM totals t JOIN genders g ON t.member_id = g.member_id)
+SELECT gender, any_value(n) AS n, min(total) AS min,
+       max(total) FILTER (WHERE pos = n // 4) AS q1,
+       max(total) FILTER (WHERE pos = n // 2) AS median,
+       max(total) FILTER (WHERE pos = (3 * n) // 4) AS q3,
+       max(total) AS max
+FROM pos GROUP BY gender
+"""
+
+
+RECEIVED_BOX_BY_GENDER_SQL = _box_sql("rating")
+RECEIVED_BOX_BATCH_TIME_SQL = _box_sql("batch_time")

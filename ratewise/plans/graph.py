@@ -57,3 +57,26 @@ def pagerank_normalized(spark: SparkSession, folder: str, tol: float = 0.001, re
 def top_ranks_by_gender(spark: SparkSession, folder: str, k: int = 1000) -> DataFrame:
     """The ``k`` highest-ranked members per gender."""
     return graph.top_ranks_by_gender(pagerank(spark, folder), read_input(spark, folder, "member_genders"), k)
+
+
+# Reference SQL (standard SQL over tables registered under their input names),
+# stating what the exact jobs above return; the tests compare the jobs with it.
+
+RATING_GRAPH_EDGES_SQL = """
+SELECT row_number() OVER (ORDER BY line_no) - 1 AS edge_id, from_member_id AS src, to_member_id AS dst, rating
+FROM rating_history WHERE to_member_id IS NOT NULL
+"""
+
+DISTINCT_ENDPOINTS_SQL = """
+SELECT from_member_id AS id FROM rating_history
+UNION
+SELECT to_member_id FROM rating_history WHERE to_member_id IS NOT NULL
+"""
+
+RATING_GRAPH_VERTICES_SQL = """
+WITH edges AS (SELECT from_member_id AS src, to_member_id AS dst FROM rating_history WHERE to_member_id IS NOT NULL),
+ends AS (SELECT src AS id, 1 AS o, 0 AS i FROM edges UNION ALL SELECT dst, 0, 1 FROM edges),
+deg AS (SELECT id, CAST(sum(o) AS BIGINT) AS out_degree, CAST(sum(i) AS BIGINT) AS in_degree FROM ends GROUP BY id),
+g AS (SELECT member_id, min(gender) AS gender FROM member_genders WHERE gender IS NOT NULL GROUP BY member_id)
+SELECT d.id, g.gender, d.out_degree, d.in_degree FROM deg d LEFT JOIN g ON d.id = g.member_id
+"""
