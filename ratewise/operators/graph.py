@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ratewise.operators.genders import gender_pairs, member_gender
 from ratewise.operators.positions import dense_index
@@ -70,8 +71,12 @@ def sampled_subgraph(sample: DataFrame) -> DataFrame:
     return endpoint_degrees(sample, "out_edges", "in_edges")
 
 
+_MESSAGES = T.StructType([T.StructField("id", T.LongType()), T.StructField("delta", T.DoubleType())])
+
+
 def pagerank(spark: SparkSession, edges: DataFrame, tol: float = 0.001, reset: float = 0.15,
-             max_iter: int = 500) -> DataFrame:
+             max_iter: int = 500, work: str | None = None,
+             broadcast_rows: int = 2_000_000) -> DataFrame:
     """Delta PageRank run until no vertex changes by more than ``tol``.
 
     Every vertex starts with rank = delta = ``reset``. In each round a vertex
@@ -86,44 +91,67 @@ def pagerank(spark: SparkSession, edges: DataFrame, tol: float = 0.001, reset: f
     Only the messages of a round carry state: the senders of the next round
     are exactly this round's receivers whose new delta exceeds ``tol``, and a
     rank is ``reset`` plus every delta the vertex received. So each round
-    joins the current messages (one row per receiver, usually few) to the
+    joins the current senders (one row per receiver of the last round) to the
     weighted edges and aggregates by destination; the full vertex table is
     touched only once at the end. Parallel edges are collapsed once into
-    (src, dst, multiplicity / out_degree). Every round's messages are
-    checkpointed to the shared checkpoint folder, so lineage stays one round
-    deep and a lost executor costs at most one round.
+    (src, dst, multiplicity / out_degree).
+
+    Each round is one job that writes its messages as a Parquet partition of
+    the shared work folder ``work`` and counts them on the way (an observed
+    metric, no extra job). The next round reads them back, so lineage is one
+    round deep and a lost executor costs at most the current round.
+
+    The same observation counts the next round's senders. When that exact
+    count is at most ``broadcast_rows`` (16 bytes a row), the senders are
+    broadcast and the edges are only scanned, never shuffled; above it the
+    join is a regular shuffle join.
     """
+    from pyspark.sql import Observation
+
+    from ratewise.session import fresh_run_dir
+
+    work = (work or fresh_run_dir(spark, "pagerank")).rstrip("/")
     damping = 1.0 - reset
-    prepare_checkpoints(spark)
+    counted = Observation("pagerank_vertices")
     degrees = endpoint_degrees(edges.select("src", "dst"))
+    degrees.observe(counted, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(f"{work}/vertices")
+    degrees = spark.read.schema("id bigint, out_degree bigint, in_degree bigint").parquet(f"{work}/vertices")
+    n_senders = counted.get["n"]
     out_deg = degrees.where(F.col("out_degree") > 0).select(F.col("id").alias("src"), "out_degree")
-    weighted = (edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
-                .join(out_deg, "src")
-                .select("src", "dst", (F.col("mult") / F.col("out_degree")).alias("w"))
-                .checkpoint())
-    vertices = degrees.select("id").checkpoint()
-    deltas = []
-    senders = vertices.select(F.col("id").alias("src"), F.lit(reset).alias("delta")) if reset > tol else None
-    for _ in range(max_iter):
-        if senders is None:
-            break
+    (edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
+     .join(out_deg, "src")
+     .select("src", "dst", (F.col("mult") / F.col("out_degree")).alias("w"))
+     .write.mode("overwrite").parquet(f"{work}/edges"))
+    weighted = spark.read.schema("src bigint, dst bigint, w double").parquet(f"{work}/edges")
+
+    senders = degrees.select(F.col("id").alias("src"), F.lit(reset).alias("delta")) if reset > tol else None
+    rounds = 0
+    while senders is not None:
+        if rounds == max_iter:
+            raise PageRankNotConverged(f"PageRank did not converge within {max_iter} rounds")
+        if n_senders <= broadcast_rows:
+            senders = F.broadcast(senders)
         received = (weighted.join(senders, "src")
                     .groupBy(F.col("dst").alias("id"))
-                    .agg((F.sum(F.col("w") * F.col("delta")) * damping).alias("delta"))
-                    .checkpoint())
-        if received.isEmpty():
+                    .agg((F.sum(F.col("w") * F.col("delta")) * damping).alias("delta")))
+        seen = Observation(f"pagerank_round_{rounds}")
+        path = f"{work}/messages/round={rounds}"
+        received.observe(seen, F.count(F.lit(1)).alias("n"),
+                         F.count_if(F.col("delta") > tol).alias("senders")).write.mode("overwrite").parquet(path)
+        if seen.get["n"] == 0:
             break
-        deltas.append(received)
-        senders = received.where(F.col("delta") > tol).select(F.col("id").alias("src"), "delta")
-    else:
-        raise PageRankNotConverged(f"PageRank did not converge within {max_iter} rounds")
-    gained = None
-    for d in deltas:
-        gained = d if gained is None else gained.unionByName(d)
-    if gained is None:
-        return vertices.select("id", F.lit(reset).alias("rank"))
-    totals = gained.groupBy("id").agg(F.sum("delta").alias("_gain"))
-    return (vertices.join(totals, "id", "left")
+        rounds += 1
+        n_senders = seen.get["senders"]
+        senders = None if n_senders == 0 else (
+            spark.read.schema(_MESSAGES).parquet(path)
+            .where(F.col("delta") > tol).select(F.col("id").alias("src"), "delta"))
+    ids = degrees.select("id")
+    if rounds == 0:
+        return ids.select("id", F.lit(reset).alias("rank"))
+    stored = T.StructType([*_MESSAGES.fields, T.StructField("round", T.LongType())])
+    gained = (spark.read.schema(stored).parquet(f"{work}/messages").where(F.col("round") < rounds)
+              .groupBy("id").agg(F.sum("delta").alias("_gain")))
+    return (ids.join(gained, "id", "left")
             .select("id", (F.lit(reset) + F.coalesce(F.col("_gain"), F.lit(0.0))).alias("rank")))
 
 
@@ -139,10 +167,3 @@ def top_ranks_by_gender(ranks: DataFrame, genders: DataFrame, k: int = 1000) ->
     labelled = ranks.join(gender_pairs(genders), ranks.id == F.col("member_id")).drop("member_id")
     best = top_k_per_group(labelled, ["gender"], [F.col("rank").desc(), F.col("id").asc()], k)
     return best.select("gender", "idx", "id", "rank")
-
-
-def prepare_checkpoints(spark: SparkSession) -> None:
-    """Make sure reliable checkpoints go to the session's shared checkpoint folder."""
-    from ratewise.session import checkpoint_root
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
