@@ -16,6 +16,7 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     aggregation collapses repeated keys before the shuffle, and no sort of the
     whole table is needed.
     """
-    best = F.max(F.struct(*[F.col(c) for c in (*order, *payload)])).alias("_best")
+    fields = [*order, *[c for c in payload if c not in order]]
+    best = F.max(F.struct(*[F.col(c) for c in fields])).alias("_best")
     return df.groupBy(*keys).agg(best).select(
         *keys, *[F.col(f"_best.{c}").alias(c) for c in payload])
