@@ -113,6 +113,23 @@ def received_box_batch_time(spark: SparkSession, folder: str) -> DataFrame:
     return received.box_by_gender(received.totals_by_gender(totals, _genders(spark, folder)))
 
 
+def mutual_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of members who currently rate each other, once per pair, with both scores.
+
+    The live table has one row per (rater, rated) pair, so joining it to
+    itself on the reversed pair matches at most one row per row: the join is
+    keyed on both ids and a hot member spreads over many keys.
+    """
+    live = live_ratings(spark, folder).where(F.col("from_member_id") != F.col("to_member_id"))
+    back = live.select(F.col("from_member_id").alias("b_from"), F.col("to_member_id").alias("b_to"),
+                       F.col("rating").alias("rating_ba"), F.col("batch_time").alias("b_time"))
+    pairs = live.where(F.col("from_member_id") < F.col("to_member_id")).join(
+        back, (F.col("from_member_id") == F.col("b_to")) & (F.col("to_member_id") == F.col("b_from")))
+    return pairs.select(F.col("from_member_id").alias("member_a"), F.col("to_member_id").alias("member_b"),
+                        F.col("rating").alias("rating_ab"), "rating_ba",
+                        F.greatest("batch_time", "b_time").alias("matched_at"))
+
+
 def approx_received_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per-gender summary with sketched quartiles, for very large live tables."""
     return received.approx_box_by_gender(received_totals_by_gender(spark, folder))
@@ -249,3 +266,10 @@ FROM pos GROUP BY gender
 
 RECEIVED_BOX_BY_GENDER_SQL = _box_sql("rating")
 RECEIVED_BOX_BATCH_TIME_SQL = _box_sql("batch_time")
+
+MUTUAL_MATCHES_SQL = "WITH " + MESSAGES_CTE + """
+SELECT a.from_member_id AS member_a, a.to_member_id AS member_b, a.rating AS rating_ab, b.rating AS rating_ba,
+       greatest(a.batch_time, b.batch_time) AS matched_at
+FROM live a JOIN live b ON a.from_member_id = b.to_member_id AND a.to_member_id = b.from_member_id
+WHERE a.from_member_id < a.to_member_id
+"""
