@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions import lines
-from ratewise.operators.keys import latest_by
+from ratewise.operators.keys import latest_by_position
 from ratewise.operators.positions import DEFAULT_BUCKET_BITS
 
 MESSAGE_KEY = ("topic_partition", "msg_offset")
@@ -73,8 +73,8 @@ def latest_ratings(feed: DataFrame, interval_ms: int = 2000) -> DataFrame:
     maximum, so no separate deduplication shuffle is needed.
     """
     acc = stamp_batch_time(accepted(classify(feed)), interval_ms)
-    return latest_by(acc, ("from_member_id", "to_member_id"), ("msg_offset", "topic_partition"),
-                     ("rating", "batch_time"))
+    return latest_by_position(acc, ("from_member_id", "to_member_id"), "msg_offset", "topic_partition",
+                              ("rating", "batch_time"))
 
 
 def ratings_as_of(feed: DataFrame, as_of_ms: int, interval_ms: int = 2000) -> DataFrame:

@@ -20,3 +20,23 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     best = F.max(F.struct(*[F.col(c) for c in fields])).alias("_best")
     return df.groupBy(*keys).agg(best).select(
         *keys, *[F.col(f"_best.{c}").alias(c) for c in payload])
+
+
+def latest_by_position(df: DataFrame, keys: Sequence[str], offset: str, partition: str,
+                       payload: Sequence[str], partition_bits: int = 16) -> DataFrame:
+    """Per key, the ``payload`` of the message with the greatest (offset, partition).
+
+    The position is packed into one long, offset in the high bits, so each
+    payload column is a ``max_by`` over a primitive ordering and the
+    aggregation runs as a hash aggregate with map-side combining (a struct
+    maximum needs a sort-based aggregate). Positions that do not fit
+    (negative values, a partition of 2^16 or more, an offset of 2^47 or more)
+    fail the job rather than compare wrongly.
+    """
+    limit = 63 - partition_bits
+    fits = ((F.col(offset) >= 0) & (F.col(offset) < F.lit(1 << limit))
+            & (F.col(partition) >= 0) & (F.col(partition) < F.lit(1 << partition_bits)))
+    packed = F.when(F.assert_true(fits, "message position out of range").isNull(),
+                    F.shiftleft(F.col(offset), partition_bits) + F.col(partition))
+    with_pos = df.withColumn("_pos", packed)
+    return with_pos.groupBy(*keys).agg(*[F.max_by(c, "_pos").alias(c) for c in payload])
