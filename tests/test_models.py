@@ -58,3 +58,14 @@ def test_jobs_score_every_held_out_pair(spark, sf001, job, pred, low, high):
     guess = out.agg(F.sqrt(F.avg((F.lit(train_free_guess) - F.col("rating")) ** 2))).collect()[0][0]
     assert _rmse(out, pred) <= 1.1 * guess
     out.unpersist()
+
+
+def test_member_ranks_are_dense_per_rater(spark, sf0001):
+    out = models.member_match_recommendations(spark, sf0001).collect()
+    per = {}
+    for r in out:
+        per.setdefault(r.from_member_id, []).append((r.rank, -r.predicted_rating, r.to_member_id))
+    for rows in per.values():
+        rows.sort()
+        assert [x[0] for x in rows] == list(range(len(rows)))
+        assert [x[1:] for x in rows] == sorted(x[1:] for x in rows)
