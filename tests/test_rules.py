@@ -181,3 +181,12 @@ def test_late_messages_across_offset_ranges(spark):
         if prior is not None and m < prior - 10_000:
             want[i] = prior - m
     assert got == want
+
+
+def test_generated_ratings_are_repeatable_and_in_range(spark):
+    from ratewise.sources.generator import generate_ratings
+    a = generate_ratings(spark, 5000, seed=3, partitions=3).collect()
+    b = generate_ratings(spark, 5000, seed=3, partitions=7).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    assert all(0 <= r.from_member_id < 10000 and 0 <= r.to_member_id < 10000 and 0 <= r.rating < 10 for r in a)
+    assert len({r.rating for r in a}) == 10
