@@ -6,7 +6,6 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ratewise import schemas
 from ratewise.functions import lines
