@@ -46,18 +46,30 @@ def rejected(classified: DataFrame) -> DataFrame:
 def parse_messages(feed: DataFrame, strict: bool = False) -> DataFrame:
     """Typed ratings, one per distinct accepted message.
 
+    Lines are parsed before copies are dropped: copies parse alike, and the
+    shuffle then carries three numbers per message instead of the raw line,
+    whose trailing fields can run to thousands of characters.
+
     ``strict`` fails the job on the first rejected line instead of dropping it.
     """
-    classified = classify(dedup_messages(feed))
+    classified = classify(feed)
     if strict:
         classified = classified.where(F.assert_true(
             F.col("reason").isNull(), "rejected feed line in strict mode").isNull())
-    return accepted(classified)
+    return dedup_messages(accepted(classified))
 
 
 def reject_messages(feed: DataFrame) -> DataFrame:
-    """Quarantine rows: one per distinct message whose line is rejected."""
-    return rejected(classify(dedup_messages(feed)))
+    """Quarantine rows: one per distinct message whose line is rejected.
+
+    Only rejected rows reach the deduplication shuffle.
+    """
+    return dedup_messages(rejected(classify(feed)))
+
+
+def classified_messages(feed: DataFrame) -> DataFrame:
+    """(topic_partition, msg_offset, msg_ts, reason), one row per distinct message."""
+    return dedup_messages(classify(feed).select("topic_partition", "msg_offset", "msg_ts", "reason"))
 
 
 def stamp_batch_time(df: DataFrame, interval_ms: int = 2000) -> DataFrame:
@@ -119,7 +131,7 @@ def late_messages(feed: DataFrame, delay_ms: int = 10000,
 
 def batch_row_counts(feed: DataFrame, interval_ms: int = 2000) -> DataFrame:
     """Messages, accepted and rejected lines per micro-batch interval."""
-    msgs = stamp_batch_time(classify(dedup_messages(feed)), interval_ms)
+    msgs = stamp_batch_time(classified_messages(feed), interval_ms)
     ok = F.col("reason").isNull()
     return msgs.groupBy("batch_time").agg(
         F.count(F.lit(1)).alias("n_messages"),
@@ -129,7 +141,7 @@ def batch_row_counts(feed: DataFrame, interval_ms: int = 2000) -> DataFrame:
 
 def reject_counts_by_reason(feed: DataFrame) -> DataFrame:
     """Rejected lines per hour and reason, with their share of the hour's messages."""
-    msgs = classify(dedup_messages(feed)).withColumn("hour_start", F.date_trunc("hour", "msg_ts"))
+    msgs = classified_messages(feed).withColumn("hour_start", F.date_trunc("hour", "msg_ts"))
     per_reason = msgs.groupBy("hour_start", "reason").agg(F.count(F.lit(1)).alias("n"))
     hour = Window.partitionBy("hour_start")
     return (per_reason.withColumn("_hour_total", F.sum("n").over(hour))
