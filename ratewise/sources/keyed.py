@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ratewise.operators.keys import latest_by_position
+
 VERSION = "_version"
 
 
@@ -52,13 +54,29 @@ class KeyedTable:
     """A Parquet table with a primary key and replace-on-write semantics."""
 
     def __init__(self, spark: SparkSession, location: str, schema: T.StructType,
-                 keys: Sequence[str], order: Sequence[str] = (), name: str | None = None):
+                 keys: Sequence[str], order: Sequence[str] = (), name: str | None = None,
+                 message_position: bool = False):
+        """``order`` names the columns whose greatest value wins for a key.
+
+        With ``message_position`` the order is a message position
+        (offset, partition), reduced with a hash aggregate over the packed
+        position instead of a sort-based struct maximum.
+        """
         self.spark = spark
         self.location = location.rstrip("/")
         self.schema = schema
         self.keys = tuple(keys)
         self.order = tuple(order)
         self.name = name
+        self.message_position = message_position
+        if message_position and len(self.order) != 2:
+            raise ValueError("a message position is (offset, partition)")
+
+    def _reduce(self, df: DataFrame, extra_order: Sequence[str] = ()) -> DataFrame:
+        if self.message_position:
+            payload = [c for c in df.columns if c not in self.keys]
+            return latest_by_position(df, self.keys, self.order[0], self.order[1], payload)
+        return latest_per_key(df, self.keys, (*self.order, *extra_order))
 
     # -- creation -----------------------------------------------------------
     def create(self) -> KeyedTable:
@@ -104,7 +122,7 @@ class KeyedTable:
         for k in self.keys:
             not_null = not_null & F.col(k).isNotNull()
         rows = rows.where(F.assert_true(not_null, "null key in keyed table write").isNull())
-        latest_per_key(rows, self.keys, self.order).write.mode("overwrite").parquet(
+        self._reduce(rows).write.mode("overwrite").parquet(
             f"{self.location}/{VERSION}={version}")
         if self.name:
             self.spark.catalog.refreshTable(self.name)
@@ -121,7 +139,7 @@ class KeyedTable:
     def current(self, max_version: int | None = None) -> DataFrame:
         """The current rows: the latest row per key across all versions."""
         df = self._read_versions(max_version)
-        best = latest_per_key(df, self.keys, (*self.order, VERSION))
+        best = self._reduce(df.drop(VERSION) if self.message_position else df, (VERSION,))
         return best.select(*[f.name for f in self.schema.fields])
 
     def compact(self, new_location: str) -> KeyedTable:
@@ -131,7 +149,8 @@ class KeyedTable:
         writers to the returned table once this returns.
         """
         version = max(self.versions(), default=0)
-        target = KeyedTable(self.spark, new_location, self.schema, self.keys, self.order)
+        target = KeyedTable(self.spark, new_location, self.schema, self.keys, self.order,
+                            message_position=self.message_position)
         target.create()
         self.current().write.mode("overwrite").parquet(f"{target.location}/{VERSION}={version}")
         return target
