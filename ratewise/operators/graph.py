@@ -106,6 +106,8 @@ def pagerank(spark: SparkSession, edges: DataFrame, tol: float = 0.001, reset: f
     broadcast and the edges are only scanned, never shuffled; above it the
     join is a regular shuffle join.
     """
+    import uuid
+
     from pyspark.sql import Observation
 
     from ratewise.session import fresh_run_dir
@@ -118,11 +120,17 @@ def pagerank(spark: SparkSession, edges: DataFrame, tol: float = 0.001, reset: f
     degrees = spark.read.schema("id bigint, out_degree bigint, in_degree bigint").parquet(f"{work}/vertices")
     n_senders = counted.get["n"]
     out_deg = degrees.where(F.col("out_degree") > 0).select(F.col("id").alias("src"), "out_degree")
+    # The weighted edges are stored bucketed by src: when the senders are too
+    # many to broadcast, each round shuffles only the senders into the edge
+    # buckets, never the edges themselves.
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    edge_table = "pagerank_edges_" + uuid.uuid4().hex
     (edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
      .join(out_deg, "src")
      .select("src", "dst", (F.col("mult") / F.col("out_degree")).alias("w"))
-     .write.mode("overwrite").parquet(f"{work}/edges"))
-    weighted = spark.read.schema("src bigint, dst bigint, w double").parquet(f"{work}/edges")
+     .write.mode("overwrite").bucketBy(buckets, "src").option("path", f"{work}/edges")
+     .saveAsTable(edge_table))
+    weighted = spark.table(edge_table)
 
     senders = degrees.select(F.col("id").alias("src"), F.lit(reset).alias("delta")) if reset > tol else None
     rounds = 0
@@ -145,6 +153,7 @@ def pagerank(spark: SparkSession, edges: DataFrame, tol: float = 0.001, reset: f
         senders = None if n_senders == 0 else (
             spark.read.schema(_MESSAGES).parquet(path)
             .where(F.col("delta") > tol).select(F.col("id").alias("src"), "delta"))
+    spark.sql(f"DROP TABLE IF EXISTS {edge_table}")
     ids = degrees.select("id")
     if rounds == 0:
         return ids.select("id", F.lit(reset).alias("rank"))

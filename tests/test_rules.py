@@ -189,3 +189,12 @@ def test_generated_ratings_are_repeatable_and_in_range(spark):
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
     assert all(0 <= r.from_member_id < 10000 and 0 <= r.to_member_id < 10000 and 0 <= r.rating < 10 for r in a)
     assert len({r.rating for r in a}) == 10
+
+
+def test_pagerank_same_with_shuffled_senders(spark, sf0001):
+    from ratewise.sources.tables import read_input
+    edges = read_input(spark, sf0001, "rating_history").where("to_member_id IS NOT NULL").selectExpr(
+        "from_member_id AS src", "to_member_id AS dst")
+    broadcast = {r.id: r.rank for r in graph.pagerank(spark, edges).collect()}
+    shuffled = {r.id: r.rank for r in graph.pagerank(spark, edges, broadcast_rows=0).collect()}
+    assert shuffled == pytest.approx(broadcast, rel=1e-12)
