@@ -22,26 +22,22 @@ REASON_EMPTY = "empty"
 REASON_SHORT = "short"
 REASON_BAD_NUMBER = "bad_number"
 
-# Spaces, an optional sign, ASCII digits, spaces; \A and \z anchor at the true
-# ends of the text (``$`` would also match before a final line break).
-_INTEGER_FIELD = r"\A *[+-]?[0-9]+ *\z"
-
-
-def _fields(value: Column) -> Column:
-    # A limit of 4 stops the split after the third comma, so long trailing
-    # fields are never cut apart.
-    return F.split(value, ",", 4)
+# A line whose first three comma-separated fields are each spaces, an optional
+# sign, ASCII digits, spaces. The three groups are the digits with their sign.
+# \A and \z anchor at the true ends of the text (``$`` would also match before
+# a final line break); the match stops at the third comma, so long trailing
+# fields are never scanned.
+_LINE = r"\A *([+-]?[0-9]+) *, *([+-]?[0-9]+) *, *([+-]?[0-9]+) *(?:,|\z)"
 
 
 def parsed_fields(value: Column) -> list[Column]:
-    """The three typed fields of a line; null where a field is not a valid integer."""
-    fields = _fields(value)
-    out = []
-    for i, name in enumerate(FIELDS):
-        raw = F.get(fields, i)
-        typed = F.when(raw.rlike(_INTEGER_FIELD), F.trim(raw).try_cast("bigint"))
-        out.append(typed.alias(name))
-    return out
+    """The three typed fields of a line; null where the line is not accepted.
+
+    A field that does not match extracts as an empty string, and ``try_cast``
+    turns that, like a value outside the 64-bit range, into null.
+    """
+    return [F.regexp_extract(value, _LINE, i + 1).try_cast("bigint").alias(name)
+            for i, name in enumerate(FIELDS)]
 
 
 def reject_reason(value: Column, parsed: list[Column] | None = None) -> Column:
@@ -49,13 +45,14 @@ def reject_reason(value: Column, parsed: list[Column] | None = None) -> Column:
 
     ``parsed`` may name already-computed field columns to avoid parsing twice.
     """
-    fields = _fields(value)
     if parsed is None:
         parsed = parsed_fields(value)
     all_numbers = parsed[0].isNotNull() & parsed[1].isNotNull() & parsed[2].isNotNull()
+    # Fewer than two commas means fewer than three fields.
+    short = F.substring_index(value, ",", 2) == value
     return (F.when(value.isNull(), F.lit(REASON_NULL))
             .when(value == "", F.lit(REASON_EMPTY))
-            .when(F.size(fields) < 3, F.lit(REASON_SHORT))
+            .when(short, F.lit(REASON_SHORT))
             .when(~all_numbers, F.lit(REASON_BAD_NUMBER)))
 
 
