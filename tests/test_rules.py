@@ -198,3 +198,16 @@ def test_pagerank_same_with_shuffled_senders(spark, sf0001):
     broadcast = {r.id: r.rank for r in graph.pagerank(spark, edges).collect()}
     shuffled = {r.id: r.rank for r in graph.pagerank(spark, edges, broadcast_rows=0).collect()}
     assert shuffled == pytest.approx(broadcast, rel=1e-12)
+
+
+def test_columns_bind_by_name_on_write(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "live"), schemas.LIVE_RATINGS, schemas.LIVE_RATINGS_KEYS,
+                       schemas.LIVE_RATINGS_ORDER, message_position=True).create()
+    first = spark.createDataFrame([(1, 2, 7, 4000, 0, 0)],
+                                  "from_member_id long, to_member_id long, rating long, batch_time long, "
+                                  "msg_offset long, topic_partition int")
+    second = first.select("batch_time", "msg_offset", "topic_partition", "rating", "to_member_id", "from_member_id")
+    table.upsert(first, version=0)
+    table.upsert(second, version=1)
+    rows = [tuple(r) for r in table.current().collect()]
+    assert rows == [(1, 2, 7, 4000, 0, 0)]
