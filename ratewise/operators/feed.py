@@ -56,13 +56,17 @@ def parse_messages(feed: DataFrame, strict: bool = False) -> DataFrame:
     if strict:
         classified = classified.where(F.assert_true(
             F.col("reason").isNull(), "rejected feed line in strict mode").isNull())
-    return dedup_messages(accepted(classified))
+    # Dropping copies first also computes each parsed field once: a filter
+    # above the deduplication cannot be pushed below it and re-evaluated.
+    kept = classified.select("topic_partition", "msg_offset", *lines.FIELDS, "msg_ts", "reason")
+    return accepted(dedup_messages(kept))
 
 
 def reject_messages(feed: DataFrame) -> DataFrame:
     """Quarantine rows: one per distinct message whose line is rejected.
 
-    Only rejected rows reach the deduplication shuffle.
+    Only rejected rows reach the deduplication shuffle, so raw lines are
+    shuffled for the few messages that need them.
     """
     return dedup_messages(rejected(classify(feed)))
 
@@ -84,9 +88,9 @@ def latest_ratings(feed: DataFrame, interval_ms: int = 2000) -> DataFrame:
     greater topic_partition. Copies of a message collapse in the per-pair
     maximum, so no separate deduplication shuffle is needed.
     """
-    acc = stamp_batch_time(accepted(classify(feed)), interval_ms)
-    return latest_by_position(acc, ("from_member_id", "to_member_id"), "msg_offset", "topic_partition",
-                              ("rating", "batch_time"))
+    rows = stamp_batch_time(classify(feed), interval_ms)
+    return latest_by_position(rows, ("from_member_id", "to_member_id"), "msg_offset", "topic_partition",
+                              ("rating", "batch_time"), include=F.col("reason").isNull())
 
 
 def ratings_as_of(feed: DataFrame, as_of_ms: int, interval_ms: int = 2000) -> DataFrame:

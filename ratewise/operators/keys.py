@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,7 +23,8 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def latest_by_position(df: DataFrame, keys: Sequence[str], offset: str, partition: str,
-                       payload: Sequence[str], partition_bits: int = 16) -> DataFrame:
+                       payload: Sequence[str], partition_bits: int = 16,
+                       include: Column | None = None) -> DataFrame:
     """Per key, the ``payload`` of the message with the greatest (offset, partition).
 
     The position is packed into one long, offset in the high bits, so each
@@ -32,11 +33,19 @@ def latest_by_position(df: DataFrame, keys: Sequence[str], offset: str, partitio
     maximum needs a sort-based aggregate). Positions that do not fit
     (negative values, a partition of 2^16 or more, an offset of 2^47 or more)
     fail the job rather than compare wrongly.
+
+    With ``include``, only rows where it holds take part; keys without such
+    a row give no output row. Filtering inside the aggregation instead of
+    before it keeps whatever computed ``include`` from being evaluated twice.
     """
     limit = 63 - partition_bits
     fits = ((F.col(offset) >= 0) & (F.col(offset) < F.lit(1 << limit))
             & (F.col(partition) >= 0) & (F.col(partition) < F.lit(1 << partition_bits)))
     packed = F.when(F.assert_true(fits, "message position out of range").isNull(),
                     F.shiftleft(F.col(offset), partition_bits) + F.col(partition))
+    if include is not None:
+        packed = F.when(include, packed)
     with_pos = df.withColumn("_pos", packed)
-    return with_pos.groupBy(*keys).agg(*[F.max_by(c, "_pos").alias(c) for c in payload])
+    out = with_pos.groupBy(*keys).agg(F.max("_pos").alias("_best"),
+                                      *[F.max_by(c, "_pos").alias(c) for c in payload])
+    return out.where(F.col("_best").isNotNull()).drop("_best")
