@@ -33,6 +33,10 @@ def build_session(master: str | None = None, app_name: str = "ratewise",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Streaming state (window aggregates, deduplication, per-pair scores)
+        # lives in RocksDB on local disk, not on the executor heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
