@@ -49,13 +49,6 @@ def dense_index(df: DataFrame, key: str, idx_col: str = "idx",
     return _number_buckets(with_bucket, (), ("_bucket",), (F.col(key),), idx_col, None)
 
 
-def dense_index_by(df: DataFrame, group: Sequence[str], key: str, idx_col: str = "idx",
-                   bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
-    """``dense_index`` restarted within each ``group``; ``key`` is unique within a group."""
-    with_bucket = df.withColumn("_bucket", F.shiftright(F.col(key), bucket_bits))
-    return _number_buckets(with_bucket, tuple(group), ("_bucket",), (F.col(key),), idx_col, None)
-
-
 def group_positions(df: DataFrame, group: Sequence[str], value: str, tiebreak: str,
                     pos_col: str = "pos", size_col: str | None = None,
                     boundaries: int = DEFAULT_BOUNDARIES, tie_bits: int = DEFAULT_BUCKET_BITS

@@ -146,9 +146,12 @@ class KeyedTable:
         """Rewrite the current rows as one version at ``new_location`` and return it.
 
         The old location is untouched and stays readable; switch readers and
-        writers to the returned table once this returns.
+        writers to the returned table once this returns. The compacted rows are
+        stored as version -1, below every write id, so a later write, and a
+        replayed micro-batch that was already folded in, can never overwrite
+        them; where order falls to the version, such a write still wins.
         """
-        version = max(self.versions(), default=0)
+        version = -1
         target = KeyedTable(self.spark, new_location, self.schema, self.keys, self.order,
                             message_position=self.message_position)
         target.create()
