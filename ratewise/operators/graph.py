@@ -122,8 +122,10 @@ def pagerank(spark: SparkSession, edges: DataFrame, tol: float = 0.001, reset: f
     out_deg = degrees.where(F.col("out_degree") > 0).select(F.col("id").alias("src"), "out_degree")
     # The weighted edges are stored bucketed by src: when the senders are too
     # many to broadcast, each round shuffles only the senders into the edge
-    # buckets, never the edges themselves.
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # buckets, never the edges themselves. Bucket count follows the graph's
+    # size (about 50,000 vertices a bucket) up to the shuffle partition count.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(1, min(partitions, -(-n_senders // 50_000)))
     edge_table = "pagerank_edges_" + uuid.uuid4().hex
     (edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
      .join(out_deg, "src")
