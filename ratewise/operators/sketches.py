@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewise.session import ship_package
+
 
 def approx_distinct(df: DataFrame, column: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of the distinct values of ``column``.
@@ -55,6 +57,7 @@ def heavy_hitters(df: DataFrame, column: str, capacity: int = 400,
     reported when its estimate reaches ``report_share`` * m: with the defaults,
     every value with 1% of the rows is reported and none under 0.5% is.
     """
+    ship_package(df.sparkSession)
     ids = df.select(F.col(column).cast("bigint").alias("v"))
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -60,7 +60,12 @@ def prepare_session(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
-    """The shared checkpoint folder of the session, from ``spark.checkpoint.dir``."""
+    """The shared checkpoint folder of the session, from ``spark.checkpoint.dir``.
+
+    When the setting is missing and Spark runs in local mode (one machine, where
+    any folder is shared by all tasks), a new temporary folder is used. On a
+    cluster a missing setting is an error, never a silent machine-local folder.
+    """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
@@ -68,8 +73,12 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
             # getCheckpointDir returns a unique child of the configured folder.
             root = root.rsplit("/", 1)[0]
     if not root and required:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
+        import tempfile
+        root = tempfile.mkdtemp(prefix="ratewise-")
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
