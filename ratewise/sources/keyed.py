@@ -122,9 +122,12 @@ class KeyedTable:
         for k in self.keys:
             not_null = not_null & F.col(k).isNotNull()
         rows = rows.where(F.assert_true(not_null, "null key in keyed table write").isNull())
-        self._reduce(rows).write.mode("overwrite").parquet(
-            f"{self.location}/{VERSION}={version}")
+        path = f"{self.location}/{VERSION}={version}"
+        self._reduce(rows).write.mode("overwrite").parquet(path)
         if self.name:
+            # The catalog tracks partitions; register the version just written.
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS PARTITION ({VERSION} = {version}) "
+                           f"LOCATION '{path}'")
             self.spark.catalog.refreshTable(self.name)
         return version
 

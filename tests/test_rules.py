@@ -211,3 +211,16 @@ def test_columns_bind_by_name_on_write(spark, tmp_path):
     table.upsert(second, version=1)
     rows = [tuple(r) for r in table.current().collect()]
     assert rows == [(1, 2, 7, 4000, 0, 0)]
+
+
+def test_keyed_table_in_the_catalog(spark, tmp_path):
+    name = "movies_" + tmp_path.name.replace("-", "_")
+    table = KeyedTable(spark, str(tmp_path / "movies"), schemas.MOVIES, schemas.MOVIES_KEYS, name=name).create()
+    table.create()  # creating again changes nothing
+    table.upsert(spark.createDataFrame([(19, 'Heat, "The"', "Drama"), (20, "x", "y")], schemas.MOVIES))
+    table.upsert(spark.createDataFrame([(19, "Heat (1995)", "Drama|Crime")], schemas.MOVIES))
+    props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    assert props["primary_key"] == "movie_id"
+    assert spark.sql(f"SELECT count(*) FROM {name}").collect()[0][0] == 3  # every stored version
+    current = {r.movie_id: r.title for r in table.current().collect()}
+    assert current == {19: "Heat (1995)", 20: "x"}
