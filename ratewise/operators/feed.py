@@ -152,3 +152,36 @@ def reject_counts_by_reason(feed: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull())
             .select("hour_start", "reason", F.col("n").alias("n_rejects"),
                     (F.col("n") / F.col("_hour_total")).alias("share")))
+
+
+def rating_changes_by_hour(feed: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
+    """Per hour, how many accepted ratings replaced an earlier rating of the same pair, and by how much.
+
+    A message replaces the pair's previous message in (msg_offset,
+    topic_partition) order. The previous score is found in offset ranges, as
+    in ``late_messages``: the last score of every earlier range of the pair
+    comes from a small per-range table, and only rows inside one range are
+    sorted together, so even a pair rated millions of times is spread over
+    many tasks.
+    """
+    rows = parse_messages(feed).select("from_member_id", "to_member_id", "msg_offset", "topic_partition",
+                                       "rating", "msg_ts")
+    pair = ["from_member_id", "to_member_id"]
+    rows = rows.withColumn("_range", F.shiftright("msg_offset", bucket_bits))
+    last_in_range = rows.groupBy(*pair, "_range").agg(
+        F.max_by("rating", F.struct("msg_offset", "topic_partition")).alias("_last"))
+    earlier = Window.partitionBy(*pair).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before_range = last_in_range.select(
+        *pair, "_range", F.last("_last").over(earlier).alias("_before_range"))
+    within = Window.partitionBy(*pair, "_range").orderBy("msg_offset", "topic_partition")
+    with_prev = rows.withColumn("_prev_in_range", F.lag("rating").over(within)).join(
+        before_range, [*pair, "_range"])
+    prev = F.coalesce("_prev_in_range", "_before_range")
+    changes = with_prev.select(F.date_trunc("hour", "msg_ts").alias("hour_start"), "rating",
+                               prev.alias("_prev")).where(F.col("_prev").isNotNull())
+    delta = F.col("rating") - F.col("_prev")
+    return changes.groupBy("hour_start").agg(
+        F.count(F.lit(1)).alias("n_changes"),
+        F.count_if(delta > 0).alias("n_raised"),
+        F.count_if(delta < 0).alias("n_lowered"),
+        F.avg(F.abs(delta)).alias("avg_abs_change"))

@@ -130,6 +130,11 @@ def mutual_matches(spark: SparkSession, folder: str) -> DataFrame:
                         F.greatest("batch_time", "b_time").alias("matched_at"))
 
 
+def rating_changes_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Replaced ratings per hour: how many, how many raised or lowered, and the mean change."""
+    return feed_ops.rating_changes_by_hour(_feed(spark, folder))
+
+
 def approx_received_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per-gender summary with sketched quartiles, for very large live tables."""
     return received.approx_box_by_gender(received_totals_by_gender(spark, folder))
@@ -273,3 +278,14 @@ SELECT a.from_member_id AS member_a, a.to_member_id AS member_b, a.rating AS rat
 FROM live a JOIN live b ON a.from_member_id = b.to_member_id AND a.to_member_id = b.from_member_id
 WHERE a.from_member_id < a.to_member_id
 """
+
+RATING_CHANGES_BY_HOUR_SQL = "WITH " + MESSAGES_CTE + """,
+ordered AS (
+  SELECT msg_ts, rating,
+         lag(rating) OVER (PARTITION BY from_member_id, to_member_id ORDER BY msg_offset, topic_partition) AS prev
+  FROM accepted)
+SELECT date_trunc('hour', msg_ts) AS hour_start, count(*) AS n_changes,
+       count(*) FILTER (WHERE rating > prev) AS n_raised, count(*) FILTER (WHERE rating < prev) AS n_lowered,
+       avg(abs(rating - prev)) AS avg_abs_change
+FROM ordered WHERE prev IS NOT NULL GROUP BY 1
+"""

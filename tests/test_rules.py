@@ -224,3 +224,23 @@ def test_keyed_table_in_the_catalog(spark, tmp_path):
     assert spark.sql(f"SELECT count(*) FROM {name}").collect()[0][0] == 3  # every stored version
     current = {r.movie_id: r.title for r in table.current().collect()}
     assert current == {19: "Heat (1995)", 20: "x"}
+
+
+def test_rating_changes_across_offset_ranges(spark):
+    # Made-up re-ratings of two pairs, spread over offsets so that small ranges split them.
+    scores = [(1, 2, 5), (1, 2, 7), (3, 4, 2), (1, 2, 7), (1, 2, 3), (3, 4, 9), (1, 2, 8), (3, 4, 9)]
+    rows = [(i * 3, 0, str(f), f"{f},{t},{r}", T0 + dt.timedelta(minutes=40 * i)) for i, (f, t, r) in enumerate(scores)]
+    df = spark.createDataFrame(rows, schemas.FEED)
+    got = {r.hour_start.replace(tzinfo=UTC) if r.hour_start.tzinfo is None else r.hour_start:
+           (r.n_changes, r.n_raised, r.n_lowered, r.avg_abs_change)
+           for r in feed_ops.rating_changes_by_hour(df, bucket_bits=2).collect()}
+    want: dict = {}
+    last: dict = {}
+    for i, (f, t, r) in enumerate(scores):
+        if (f, t) in last:
+            hour = (T0 + dt.timedelta(minutes=40 * i)).replace(minute=0)
+            n, up, down, total = want.get(hour, (0, 0, 0, 0))
+            prev = last[(f, t)]
+            want[hour] = (n + 1, up + (r > prev), down + (r < prev), total + abs(r - prev))
+        last[(f, t)] = r
+    assert got == {h: (n, up, down, total / n) for h, (n, up, down, total) in want.items()}
