@@ -185,3 +185,28 @@ def rating_changes_by_hour(feed: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BI
         F.count_if(delta > 0).alias("n_raised"),
         F.count_if(delta < 0).alias("n_lowered"),
         F.avg(F.abs(delta)).alias("avg_abs_change"))
+
+
+def rater_sessions(feed: DataFrame, gap_ms: int = 30 * 60 * 1000, range_bits: int = 20) -> DataFrame:
+    """Per rater, accepted messages and the bursts they form.
+
+    A burst (session) starts at a rater's first message and at every message
+    more than ``gap_ms`` after the rater's previous one in time. Time is cut
+    into ranges of 2^range_bits milliseconds (about 17 minutes): the latest
+    time of every earlier range comes from a small per-range table, and only
+    one rater's messages within one range are sorted together, so a rater
+    sending a tenth of the feed is spread over many tasks.
+    """
+    rows = parse_messages(feed).select("from_member_id", F.unix_millis("msg_ts").alias("_ms"))
+    rows = rows.withColumn("_range", F.shiftright("_ms", range_bits))
+    per_range = rows.groupBy("from_member_id", "_range").agg(F.max("_ms").alias("_range_last"))
+    earlier = Window.partitionBy("from_member_id").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = per_range.select("from_member_id", "_range", F.max("_range_last").over(earlier).alias("_before"))
+    within = Window.partitionBy("from_member_id", "_range").orderBy("_ms")
+    with_prev = rows.withColumn("_prev_in_range", F.lag("_ms").over(within)).join(
+        before, ["from_member_id", "_range"])
+    prev = F.coalesce("_prev_in_range", "_before")
+    starts = prev.isNull() | (F.col("_ms") - prev > gap_ms)
+    return (with_prev.groupBy("from_member_id")
+            .agg(F.count(F.lit(1)).alias("n_messages"), F.count_if(starts).alias("n_sessions"))
+            .withColumn("messages_per_session", F.col("n_messages") / F.col("n_sessions")))

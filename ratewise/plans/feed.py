@@ -135,6 +135,11 @@ def rating_changes_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     return feed_ops.rating_changes_by_hour(_feed(spark, folder))
 
 
+def rater_sessions(spark: SparkSession, folder: str, gap_ms: int = 30 * 60 * 1000) -> DataFrame:
+    """Per rater, accepted messages, bursts separated by more than ``gap_ms``, and messages per burst."""
+    return feed_ops.rater_sessions(_feed(spark, folder), gap_ms)
+
+
 def approx_received_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per-gender summary with sketched quartiles, for very large live tables."""
     return received.approx_box_by_gender(received_totals_by_gender(spark, folder))
@@ -289,3 +294,14 @@ SELECT date_trunc('hour', msg_ts) AS hour_start, count(*) AS n_changes,
        avg(abs(rating - prev)) AS avg_abs_change
 FROM ordered WHERE prev IS NOT NULL GROUP BY 1
 """
+
+RATER_SESSIONS_SQL = "WITH " + MESSAGES_CTE + """,
+ordered AS (
+  SELECT from_member_id, epoch_ms(msg_ts) AS ms,
+         lag(epoch_ms(msg_ts)) OVER (PARTITION BY from_member_id ORDER BY epoch_ms(msg_ts)) AS prev
+  FROM accepted)
+SELECT from_member_id, count(*) AS n_messages,
+       count(*) FILTER (WHERE prev IS NULL OR ms - prev > 1800000) AS n_sessions,
+       count(*) / count(*) FILTER (WHERE prev IS NULL OR ms - prev > 1800000) AS messages_per_session
+FROM ordered GROUP BY from_member_id
+"""

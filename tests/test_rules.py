@@ -244,3 +244,17 @@ def test_rating_changes_across_offset_ranges(spark):
             want[hour] = (n + 1, up + (r > prev), down + (r < prev), total + abs(r - prev))
         last[(f, t)] = r
     assert got == {h: (n, up, down, total / n) for h, (n, up, down, total) in want.items()}
+
+
+def test_rater_sessions_across_time_ranges(spark):
+    # Made-up send times (seconds) of two raters; 30-minute gaps split bursts.
+    times = {1: [0, 60, 4000, 4100, 9000, 9001, 20000], 2: [100, 100, 7000]}
+    rows, offset = [], 0
+    for rater, secs in times.items():
+        for s in secs:
+            rows.append((offset, 0, str(rater), f"{rater},9,5", T0 + dt.timedelta(seconds=s)))
+            offset += 1
+    df = spark.createDataFrame(rows, schemas.FEED)
+    got = {r.from_member_id: (r.n_messages, r.n_sessions)
+           for r in feed_ops.rater_sessions(df, gap_ms=1800 * 1000, range_bits=21).collect()}
+    assert got == {1: (7, 4), 2: (3, 2)}
