@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm import exact, quality, simhash, toxicity
+from ratewise.llm import contamination, exact, licenses, quality, simhash, toxicity
 from ratewise.llm.labelled import held_out
 from ratewise.llm.texts import read_table
 
@@ -40,3 +40,13 @@ def _judged(scores: DataFrame, held: Column) -> DataFrame:
     rest = [c for c in scores.columns if c not in ("doc_id", "score")]
     return scores.select("doc_id", held.alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"), *rest)
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence names and notices in every document."""
+    return licenses.scan_licenses(read_table(spark, folder, "documents"))
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is also in benchmark items."""
+    return contamination.shared_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
