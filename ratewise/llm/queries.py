@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm import contamination, exact, licenses, quality, simhash, toxicity
+from ratewise.llm import contamination, exact, licenses, pieces, quality, simhash, token_counts, toxicity
 from ratewise.llm.labelled import held_out
 from ratewise.llm.texts import read_table
 
@@ -50,3 +52,32 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document is also in benchmark items."""
     return contamination.shared_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def piece_round_trip(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """Number and digest of every document's pieces, and digest of the text they decode to.
+
+    ``model_file`` defaults to ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
+    """
+    rows = pieces.encode_texts(read_table(spark, folder, "documents"), model_file or _vocabulary("piece_bpe_32k.model"))
+    return piece_digests(rows)
+
+
+def piece_digests(rows: DataFrame) -> DataFrame:
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of encoded texts."""
+    return rows.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                       F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def paragraph_tokens(spark: SparkSession, folder: str, ranks_file: str | None = None) -> DataFrame:
+    """Tokens of every paragraph of every document.
+
+    ``ranks_file`` defaults to ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
+    """
+    return token_counts.section_tokens(read_table(spark, folder, "documents"),
+                                       ranks_file or _vocabulary("byte_bpe_50k.tiktoken"))
+
+
+def _vocabulary(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
