@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm import contamination, exact, licenses, pieces, quality, simhash, token_counts, toxicity
+from ratewise.llm import contamination, exact, licenses, pieces, quality, simhash, substrings, token_counts, toxicity
 from ratewise.llm.labelled import held_out
 from ratewise.llm.texts import read_table
 
@@ -81,3 +81,8 @@ def paragraph_tokens(spark: SparkSession, folder: str, ranks_file: str | None =
 
 def _vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages it shares with others or itself."""
+    return substrings.remove_repeats(read_table(spark, folder, "documents")).drop("kept")
