@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm import contamination, exact, licenses, pieces, quality, simhash, substrings, token_counts, toxicity
+from ratewise.llm import archives, contamination, exact, licenses, pieces, quality, simhash, substrings, token_counts, toxicity
 from ratewise.llm.labelled import held_out
 from ratewise.llm.texts import read_table
 
@@ -86,3 +86,9 @@ def _vocabulary(name: str) -> str:
 def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages it shares with others or itself."""
     return substrings.remove_repeats(read_table(spark, folder, "documents")).drop("kept")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What the compressed archives of all pages say about each page, read back from them."""
+    rows = archives.archive_round_trip(read_table(spark, folder, "pages"))
+    return rows.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
