@@ -83,13 +83,14 @@ def shared_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     prints = windows.select("print").distinct()
     n_prints, n_windows = prints.count(), windows.count()
 
-    keyed = docs.select("doc_id", F.xxhash64(whole_text()).alias("text_key"), words_of(whole_text()).alias("words"))
+    texts = docs.select("doc_id", F.xxhash64(whole_text()).alias("text_key"), whole_text().alias("text"))
+    words = ["doc_id", "text_key", words_of(F.col("text")).alias("words")]
 
     def every(n: int) -> Column:
         return F.transform(window_starts(n), lambda i: fingerprint(i, n))
 
     marks = F.array_distinct(F.flatten(F.array(F.array().cast("array<bigint>"), *map(every, lengths))))
-    rows = stored(group_hashes(keyed).select("doc_id", "text_key", F.size("words").cast("bigint").alias("n_words"),
+    rows = stored(group_hashes(texts.select(*words)).select("doc_id", "text_key", F.size("words").cast("bigint").alias("n_words"),
                                              marks.alias("prints")), "contamination")
     key = ["doc_id", "text_key"]
     matched = (rows.select(*key, F.explode("prints").alias("print")).join(_small(prints, n_prints), "print")
@@ -101,7 +102,8 @@ def shared_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                                                     window_text(i, n).alias("window")))
 
     nothing = F.array().cast("array<struct<at:int,length:int,window:string>>")
-    candidates = group_hashes(keyed.join(matched, key))
+    # Texts are split into words after the join, so that it moves the texts alone.
+    candidates = group_hashes(texts.join(matched, key).select(*words, "matched"))
     found = (candidates.select(*key, F.explode(F.flatten(F.array(nothing, *map(hits, lengths)))).alias("w"))
              .select(*key, "w.*")
              .join(_small(windows.select("length", "window").distinct(), n_windows), ["length", "window"]))
