@@ -129,8 +129,9 @@ def write_archives(pages: DataFrame, folder: str, date: str | None = None) -> Da
     spark = pages.sparkSession
     ship_package(spark)
     date = date or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    drawn = (pages.orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_ROWS)
-             .select("page_id", "url", F.substring(F.coalesce("html", F.lit("")), 1, SAMPLE_BYTES).alias("html")).collect())
+    ids = pages.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_ROWS)
+    html = F.substring(F.coalesce("html", F.lit("")), 1, SAMPLE_BYTES).alias("html")
+    drawn = pages.join(F.broadcast(ids.distinct()), "page_id").select("page_id", "url", html).limit(SAMPLE_ROWS).collect()
     samples = [record(r.page_id, r.url, body := r.html.encode(), len(body), hashlib.sha256(body).hexdigest(), None, date)
                for r in drawn]
     known = build_dictionary(samples)

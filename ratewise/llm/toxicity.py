@@ -124,8 +124,10 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: in
     bags, known = [bags[i] for i in order], known[order]
     doc = np.repeat(np.arange(len(bags)), [len(b) for b in bags])
     packed = np.concatenate(bags)
-    cells, sentences = np.unique((doc << 32) | (packed >> FEATURE_BITS), return_inverse=True)
-    return fit(cells >> 32, sentences, packed & ((1 << FEATURE_BITS) - 1), known)
+    del bags
+    sentence = packed >> FEATURE_BITS  # within its document, in order
+    first = np.r_[True, (doc[1:] != doc[:-1]) | (sentence[1:] != sentence[:-1])]
+    return fit(doc[first], np.cumsum(first) - 1, packed & ((1 << FEATURE_BITS) - 1), known)
 
 
 def score(docs: DataFrame, model: ToxicityModel, offending: float = 0.5) -> DataFrame:
