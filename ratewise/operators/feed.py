@@ -8,7 +8,7 @@ per-key maximum is the same with or without copies, so they skip that shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions import lines
@@ -143,9 +143,15 @@ def batch_row_counts(feed: DataFrame, interval_ms: int = 2000) -> DataFrame:
         F.count_if(~ok).alias("n_rejected"))
 
 
+def hour_of(column: str) -> Column:
+    """Start of the UTC hour, whatever the session's time zone."""
+    ms = F.unix_millis(column)
+    return F.timestamp_millis(ms - F.pmod(ms, F.lit(3_600_000)))
+
+
 def reject_counts_by_reason(feed: DataFrame) -> DataFrame:
     """Rejected lines per hour and reason, with their share of the hour's messages."""
-    msgs = classified_messages(feed).withColumn("hour_start", F.date_trunc("hour", "msg_ts"))
+    msgs = classified_messages(feed).withColumn("hour_start", hour_of("msg_ts"))
     per_reason = msgs.groupBy("hour_start", "reason").agg(F.count(F.lit(1)).alias("n"))
     hour = Window.partitionBy("hour_start")
     return (per_reason.withColumn("_hour_total", F.sum("n").over(hour))
@@ -177,7 +183,7 @@ def rating_changes_by_hour(feed: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BI
     with_prev = rows.withColumn("_prev_in_range", F.lag("rating").over(within)).join(
         before_range, [*pair, "_range"])
     prev = F.coalesce("_prev_in_range", "_before_range")
-    changes = with_prev.select(F.date_trunc("hour", "msg_ts").alias("hour_start"), "rating",
+    changes = with_prev.select(hour_of("msg_ts").alias("hour_start"), "rating",
                                prev.alias("_prev")).where(F.col("_prev").isNotNull())
     delta = F.col("rating") - F.col("_prev")
     return changes.groupBy("hour_start").agg(

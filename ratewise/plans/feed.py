@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewise import schemas
 from ratewise.operators import feed as feed_ops, received
+from ratewise.session import fresh_run_dir
+from ratewise.sources.keyed import KeyedTable
 from ratewise.sources.tables import read_input
 
 # Noon UTC of 2026-05-04, the default audit point.
@@ -43,8 +46,19 @@ def parse_rating_lines(spark: SparkSession, folder: str, strict: bool = False) -
 
 
 def rating_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct messages whose lines are rejected, with the reason."""
-    return feed_ops.reject_messages(_feed(spark, folder))
+    """Write the distinct messages whose lines are rejected to a rejects table, with the reason, and read it."""
+    table = KeyedTable(spark, fresh_run_dir(spark, "rejects"), schemas.REJECTS, schemas.REJECTS_KEYS).create()
+    table.upsert(feed_ops.reject_messages(_feed(spark, folder)))
+    return table.current()
+
+
+def unified_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """One current rating per pair from the ratings file and the live table; the live one counts where both have it."""
+    pair = ["from_member_id", "to_member_id"]
+    past = (read_input(spark, folder, "rating_history").where("to_member_id is not null and rating is not null")
+            .groupBy(*pair).agg(F.max_by("rating", "line_no").alias("past_rating")))
+    return (live_ratings(spark, folder).join(past, pair, "full")
+            .select(*pair, F.coalesce("rating", "past_rating").alias("rating"), "batch_time", "past_rating"))
 
 
 def stamp_batch_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,6 +208,14 @@ STAMP_BATCH_TIME_SQL = "WITH " + MESSAGES_CTE + """
 SELECT topic_partition, msg_offset, msg_ts, batch_time FROM classified
 """
 
+UNIFIED_RATINGS_SQL = "WITH " + MESSAGES_CTE + """,
+past AS (
+  SELECT from_member_id, to_member_id, arg_max(rating, line_no) AS past_rating FROM rating_history
+  WHERE to_member_id IS NOT NULL AND rating IS NOT NULL GROUP BY ALL)
+SELECT from_member_id, to_member_id, coalesce(rating, past_rating) AS rating, batch_time, past_rating
+FROM (SELECT from_member_id, to_member_id, rating, batch_time FROM live) FULL JOIN past USING (from_member_id, to_member_id)
+"""
+
 LIVE_RATINGS_SQL = "WITH " + MESSAGES_CTE + """
 SELECT from_member_id, to_member_id, rating, batch_time FROM live
 """

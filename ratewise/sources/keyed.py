@@ -160,35 +160,3 @@ class KeyedTable:
         target.create()
         self.current().write.mode("overwrite").parquet(f"{target.location}/{VERSION}={version}")
         return target
-
-
-class AdditiveTable:
-    """A versioned table of increments; a read sums them per key.
-
-    Used for running totals maintained by a stream: each micro-batch writes its
-    increments to its own version, so a replayed batch replaces, never adds.
-    """
-
-    def __init__(self, spark: SparkSession, location: str, schema: T.StructType, keys: Sequence[str]):
-        self.spark = spark
-        self.location = location.rstrip("/")
-        self.schema = schema
-        self.keys = tuple(keys)
-
-    def create(self) -> AdditiveTable:
-        fs, path = _fs(self.spark, self.location)
-        if not fs.exists(path):
-            fs.mkdirs(path)
-        return self
-
-    def add(self, df: DataFrame, version: int) -> None:
-        rows = conform(df, self.schema)
-        values = [f.name for f in self.schema.fields if f.name not in self.keys]
-        rows.groupBy(*self.keys).agg(*[F.sum(v).alias(v) for v in values]).write.mode(
-            "overwrite").parquet(f"{self.location}/{VERSION}={version}")
-
-    def totals(self) -> DataFrame:
-        stored = T.StructType([*self.schema.fields, T.StructField(VERSION, T.LongType())])
-        df = self.spark.read.schema(stored).parquet(self.location)
-        values = [f.name for f in self.schema.fields if f.name not in self.keys]
-        return df.groupBy(*self.keys).agg(*[F.sum(v).cast(self.schema[v].dataType).alias(v) for v in values])

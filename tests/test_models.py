@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from ratewise.operators.matches import recommend_members
 from ratewise.operators.recommend import fit_and_predict
 from ratewise.plans import models
 
@@ -44,7 +45,6 @@ def test_unseen_ids_fall_back_to_the_mean(spark):
 
 @pytest.mark.parametrize("job,pred,low,high", [
     (models.movie_rating_model, "prediction", 0.5, 5.0),
-    (models.member_match_recommendations, "predicted_rating", 1.0, 10.0),
 ])
 def test_jobs_score_every_held_out_pair(spark, sf001, job, pred, low, high):
     out = job(spark, sf001).cache()
@@ -60,12 +60,34 @@ def test_jobs_score_every_held_out_pair(spark, sf001, job, pred, low, high):
     out.unpersist()
 
 
-def test_member_ranks_are_dense_per_rater(spark, sf0001):
+def test_members_get_unrated_favourites_of_their_group(spark):
+    # Made-up ratings: women like even members and men like odd ones.
+    rng = random.Random(5)
+    genders = [(i, "F" if i < 50 else "M") for i in range(100)] + [(500, "F")]
+    rows, favourites = [], {}
+    for rater in range(100):
+        for rated in rng.sample(range(100), 60):
+            good = (rated % 2 == 0) == (rater < 50)
+            rows.append((len(rows), rater, rated, rng.randint(8, 10) if good else rng.randint(1, 3)))
+        favourites[rater] = {i for i in range(100) if (i % 2 == 0) == (rater < 50)}
+    history = spark.createDataFrame(rows, "line_no long, from_member_id long, to_member_id long, rating long")
+    members = spark.createDataFrame(genders, "member_id long, gender string")
+    out = recommend_members(history, members, top=5).collect()
+    seen = {(r[1], r[2]) for r in rows}
+    assert {r.from_member_id for r in out} == {*range(100), 500}
+    assert not seen & {(r.from_member_id, r.to_member_id) for r in out}
+    assert all(r.from_member_id != r.to_member_id for r in out)
+    assert all(r.to_member_id in favourites[r.from_member_id % 500] for r in out)
+
+
+def test_every_member_gets_dense_ranks(spark, sf0001):
     out = models.member_match_recommendations(spark, sf0001).collect()
     per = {}
     for r in out:
-        per.setdefault(r.from_member_id, []).append((r.rank, -r.predicted_rating, r.to_member_id))
+        per.setdefault(r.from_member_id, []).append((r.rank, r.predicted_rating))
+    members = {r[0] for r in spark.read.parquet(f"{sf0001}/member_genders.parquet").select("member_id").collect()}
+    assert members <= set(per)
     for rows in per.values():
         rows.sort()
         assert [x[0] for x in rows] == list(range(len(rows)))
-        assert [x[1:] for x in rows] == sorted(x[1:] for x in rows)
+        assert [x[1] for x in rows] == sorted((x[1] for x in rows), reverse=True)

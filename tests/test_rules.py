@@ -258,3 +258,27 @@ def test_rater_sessions_across_time_ranges(spark):
     got = {r.from_member_id: (r.n_messages, r.n_sessions)
            for r in feed_ops.rater_sessions(df, gap_ms=1800 * 1000, range_bits=21).collect()}
     assert got == {1: (7, 4), 2: (3, 2)}
+
+
+def test_hours_are_utc_in_a_half_hour_time_zone(spark, sf0001):
+    counts = {}
+    for zone in ("UTC", "Asia/Kolkata"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            rows = feed_ops.reject_counts_by_reason(spark.read.parquet(f"{sf0001}/rating_messages.parquet"))
+            counts[zone] = {(r.ms, r.reason): r.n_rejects
+                            for r in rows.selectExpr("unix_millis(hour_start) as ms", "reason", "n_rejects").collect()}
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert counts["UTC"] == counts["Asia/Kolkata"]
+    assert all(ms % 3_600_000 == 0 for ms, _ in counts["UTC"])
+
+
+def test_points_are_appended_to_a_series_once(spark, tmp_path):
+    from ratewise.streaming.monitor import append_points
+    path = str(tmp_path / "series")
+    schema = "window_end_ms long, n_ratings long, avg_rating double"
+    for points in ([(2, 1, 5.0)], [(2, 1, 5.0), (4, 2, 6.0)], [(2, 3, 7.0), (4, 2, 6.0)]):
+        newest = append_points(spark.createDataFrame(points, schema), path)
+    assert sorted(map(tuple, newest.collect())) == [(2, 3, 7.0), (4, 2, 6.0)]
+    assert spark.read.parquet(path).count() == 3
