@@ -13,9 +13,9 @@ import argparse
 import inspect
 import sys
 
-from ratewise.plans import dating, estimates, feed, graph, live, models, movies
+from ratewise.plans import dating, estimates, feed, graph, live, members, models, movies
 
-MODULES = (dating, feed, live, graph, movies, estimates, models)
+MODULES = (dating, feed, live, graph, movies, estimates, members, models)
 
 
 def jobs() -> dict:
