@@ -12,8 +12,9 @@ fields are the ordering columns: an aggregation with map-side partial
 combining, so repeated keys and hot keys are collapsed before the shuffle.
 
 ``compact`` rewrites the current rows into a single version at a new location;
-the old location stays readable until the new one is complete. The design
-assumes one writer per table and gives readers no isolation beyond that.
+the old location stays readable until the new one is complete. ``upkeep`` does the
+same in place, between the batches of a continuous run. The design assumes one
+writer per table and gives readers no isolation beyond that.
 """
 
 from __future__ import annotations
@@ -69,6 +70,8 @@ class KeyedTable:
         self.order = tuple(order)
         self.name = name
         self.message_position = message_position
+        self._written: set[int] = set()  # by this object, and still there
+        self._replaced: set[int] = set()  # of these, folded into a later one
         if message_position and len(self.order) != 2:
             raise ValueError("a message position is (offset, partition)")
 
@@ -122,17 +125,58 @@ class KeyedTable:
         for k in self.keys:
             not_null = not_null & F.col(k).isNotNull()
         rows = rows.where(F.assert_true(not_null, "null key in keyed table write").isNull())
+        self._write(self._reduce(rows), version)
+        return version
+
+    def _write(self, rows: DataFrame, version: int) -> None:
         path = f"{self.location}/{VERSION}={version}"
-        self._reduce(rows).write.mode("overwrite").parquet(path)
+        if version not in self.versions():
+            self._written.add(version)  # noted first, so that upkeep also clears what a failed write leaves
+        self._replaced.discard(version)
+        rows.write.mode("overwrite").parquet(path)
         if self.name:
             # The catalog tracks partitions; register the version just written.
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS PARTITION ({VERSION} = {version}) "
                            f"LOCATION '{path}'")
             self.spark.catalog.refreshTable(self.name)
-        return version
+
+    def upkeep(self, last: bool = False) -> None:
+        """Fold the versions that this object has written into one, at the same location.
+
+        Call it between writes. Readers need not know: the folded rows are written beside the old
+        versions, and a read of both gives the same current rows, also if the folding stops half-way.
+        The old versions go at the next upkeep, so a query that is still reading them has until
+        then; with ``last`` they go at once. Versions written by earlier runs are never removed;
+        ``compact`` leaves them behind.
+
+        Only for tables ordered by message position, where rows say themselves which is newer.
+        """
+        if not self.message_position:
+            raise ValueError("upkeep needs a table ordered by message position")
+        self._remove(self._replaced)
+        present = self.versions()
+        mine = [v for v in present if v in self._written]
+        if len(mine) > 1:
+            # Below every write id, so that no later batch can overwrite the folded rows.
+            folded = min(present[0], 0) - 1
+            rows = self.stored_rows().where(F.col(VERSION).isin(mine)).drop(VERSION)
+            self._write(self._reduce(rows).select(*self.schema.names), folded)
+            self._replaced.update(mine)
+        if last:
+            self._remove(self._replaced)
+
+    def _remove(self, versions: set[int]) -> None:
+        for version in sorted(versions):
+            if self.name:
+                self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({VERSION} = {version})")
+            fs, path = _fs(self.spark, f"{self.location}/{VERSION}={version}")
+            fs.delete(path, True)
+            self._written.discard(version)
+        versions.clear()
 
     # -- reads --------------------------------------------------------------
-    def _read_versions(self, max_version: int | None = None) -> DataFrame:
+    def stored_rows(self, max_version: int | None = None) -> DataFrame:
+        """Every row as it is stored, replaced ones included, with its ``_version``."""
         stored = T.StructType([*self.schema.fields, T.StructField(VERSION, T.LongType())])
         df = self.spark.read.schema(stored).parquet(self.location)
         if max_version is not None:
@@ -141,7 +185,7 @@ class KeyedTable:
 
     def current(self, max_version: int | None = None) -> DataFrame:
         """The current rows: the latest row per key across all versions."""
-        df = self._read_versions(max_version)
+        df = self.stored_rows(max_version)
         best = self._reduce(df.drop(VERSION) if self.message_position else df, (VERSION,))
         return best.select(*[f.name for f in self.schema.fields])
 

@@ -36,12 +36,14 @@ def scan_json(spark: SparkSession, path: str, schema: T.StructType | None = None
     return reader.json(path)
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
+             line_breaks: bool = False) -> DataFrame:
     """CSV with a header row. Quoted fields may hold commas and doubled quotes.
 
+    With ``line_breaks`` they may hold line breaks too; each file is then read by one task.
     Without a schema every column is a string, as the file states it.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", False)
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", line_breaks)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
