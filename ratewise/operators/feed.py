@@ -197,13 +197,15 @@ def rater_sessions(feed: DataFrame, gap_ms: int = 30 * 60 * 1000, range_bits: in
     """Per rater, accepted messages and the bursts they form.
 
     A burst (session) starts at a rater's first message and at every message
-    more than ``gap_ms`` after the rater's previous one in time. Time is cut
-    into ranges of 2^range_bits milliseconds (about 17 minutes): the latest
-    time of every earlier range comes from a small per-range table, and only
-    one rater's messages within one range are sorted together, so a rater
-    sending a tenth of the feed is spread over many tasks.
+    more than ``gap_ms`` after the rater's previous one in time. Messages of
+    one millisecond are counted together first, and time is cut into ranges of
+    2^range_bits milliseconds (about 17 minutes): the latest time of every
+    earlier range comes from a small per-range table, and only one rater's
+    milliseconds within one range are sorted together, about a million at
+    most however much the rater sends.
     """
-    rows = parse_messages(feed).select("from_member_id", F.unix_millis("msg_ts").alias("_ms"))
+    rows = (parse_messages(feed).groupBy("from_member_id", F.unix_millis("msg_ts").alias("_ms"))
+            .agg(F.count(F.lit(1)).alias("_n")))
     rows = rows.withColumn("_range", F.shiftright("_ms", range_bits))
     per_range = rows.groupBy("from_member_id", "_range").agg(F.max("_ms").alias("_range_last"))
     earlier = Window.partitionBy("from_member_id").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -214,5 +216,5 @@ def rater_sessions(feed: DataFrame, gap_ms: int = 30 * 60 * 1000, range_bits: in
     prev = F.coalesce("_prev_in_range", "_before")
     starts = prev.isNull() | (F.col("_ms") - prev > gap_ms)
     return (with_prev.groupBy("from_member_id")
-            .agg(F.count(F.lit(1)).alias("n_messages"), F.count_if(starts).alias("n_sessions"))
+            .agg(F.sum("_n").alias("n_messages"), F.count_if(starts).alias("n_sessions"))
             .withColumn("messages_per_session", F.col("n_messages") / F.col("n_sessions")))

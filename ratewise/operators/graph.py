@@ -76,7 +76,7 @@ _MESSAGES = T.StructType([T.StructField("id", T.LongType()), T.StructField("delt
 
 def pagerank(spark: SparkSession, edges: DataFrame, tol: float = 0.001, reset: float = 0.15,
              max_iter: int = 500, work: str | None = None,
-             broadcast_rows: int = 2_000_000) -> DataFrame:
+             edges_per_part: int = 1 << 20) -> DataFrame:
     """Delta PageRank run until no vertex changes by more than ``tol``.
 
     Every vertex starts with rank = delta = ``reset``. In each round a vertex
@@ -101,10 +101,9 @@ def pagerank(spark: SparkSession, edges: DataFrame, tol: float = 0.001, reset: f
     metric, no extra job). The next round reads them back, so lineage is one
     round deep and a lost executor costs at most the current round.
 
-    The same observation counts the next round's senders. When that exact
-    count is at most ``broadcast_rows`` (16 bytes a row), the senders are
-    broadcast and the edges are only scanned, never shuffled; above it the
-    join is a regular shuffle join.
+    The out-edges of a vertex with more than ``edges_per_part`` of them are stored in
+    several parts, and each part gets a copy of the sender's row, so no task holds
+    all edges of one busy rater. Whether senders are broadcast is left to Spark.
     """
     import uuid
 
@@ -116,11 +115,13 @@ def pagerank(spark: SparkSession, edges: DataFrame, tol: float = 0.001, reset: f
     damping = 1.0 - reset
     counted = Observation("pagerank_vertices")
     degrees = endpoint_degrees(edges.select("src", "dst"))
-    degrees.observe(counted, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(f"{work}/vertices")
+    parts = F.ceil(F.col("out_degree") / edges_per_part)
+    degrees.observe(counted, F.count(F.lit(1)).alias("n"), F.count_if(parts > 1).alias("busy")).write.mode("overwrite").parquet(f"{work}/vertices")
     degrees = spark.read.schema("id bigint, out_degree bigint, in_degree bigint").parquet(f"{work}/vertices")
     n_senders = counted.get["n"]
-    out_deg = degrees.where(F.col("out_degree") > 0).select(F.col("id").alias("src"), "out_degree")
-    # The weighted edges are stored bucketed by src: when the senders are too
+    out_deg = degrees.where(F.col("out_degree") > 0).select(F.col("id").alias("src"), "out_degree", parts.alias("parts"))
+    busy = out_deg.where("parts > 1").select("src", "parts")  # at most one row per edges_per_part edges
+    # The weighted edges are stored bucketed by src and part: when the senders are too
     # many to broadcast, each round shuffles only the senders into the edge
     # buckets, never the edges themselves. Bucket count follows the graph's
     # size (about 50,000 vertices a bucket) up to the shuffle partition count.
@@ -129,8 +130,9 @@ def pagerank(spark: SparkSession, edges: DataFrame, tol: float = 0.001, reset: f
     edge_table = "pagerank_edges_" + uuid.uuid4().hex
     (edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
      .join(out_deg, "src")
-     .select("src", "dst", (F.col("mult") / F.col("out_degree")).alias("w"))
-     .write.mode("overwrite").bucketBy(buckets, "src").option("path", f"{work}/edges")
+     .select("src", F.pmod(F.xxhash64("dst"), "parts").alias("part"), "dst",
+             (F.col("mult") / F.col("out_degree")).alias("w"))
+     .write.mode("overwrite").bucketBy(buckets, "src", "part").option("path", f"{work}/edges")
      .saveAsTable(edge_table))
     weighted = spark.table(edge_table)
 
@@ -140,9 +142,13 @@ def pagerank(spark: SparkSession, edges: DataFrame, tol: float = 0.001, reset: f
         if rounds == max_iter:
             spark.sql(f"DROP TABLE IF EXISTS {edge_table}")
             raise PageRankNotConverged(f"PageRank did not converge within {max_iter} rounds")
-        if n_senders <= broadcast_rows:
-            senders = F.broadcast(senders)
-        received = (weighted.join(senders, "src")
+        if counted.get["busy"]:
+            last_part = F.coalesce("parts", F.lit(1)) - 1
+            senders = senders.join(busy, "src", "left").select(
+                "src", "delta", F.explode(F.sequence(F.lit(0).cast("bigint"), last_part)).alias("part"))
+        else:
+            senders = senders.withColumn("part", F.lit(0).cast("bigint"))
+        received = (weighted.join(senders, ["src", "part"])
                     .groupBy(F.col("dst").alias("id"))
                     .agg((F.sum(F.col("w") * F.col("delta")) * damping).alias("delta")))
         seen = Observation(f"pagerank_round_{rounds}")

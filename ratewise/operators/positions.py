@@ -1,41 +1,25 @@
 """Dense positions in sort order without a single-task sort.
 
 A window without a partition (``row_number() OVER (ORDER BY x)``) moves every
-row into one task. These helpers instead cut the order into buckets that are
-monotone in it, count each bucket, turn the counts into starting offsets with a
-window over the small table of bucket counts, and number rows inside each
-bucket with a window partitioned by bucket. Every task sorts at most one
-bucket, and the only unpartitioned work is over one row per bucket.
+row into one task. These helpers instead cut the order into parts, number rows
+inside each part, and turn the parts' counts into starting offsets with a window
+over the small table of counts.
+
+``dense_index`` is for keys with few gaps, such as line numbers, and needs no
+sampling; ``group_positions`` takes any order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewise.session import stored
+
 # Rows per bucket for unique integer keys: 2^20, about a million rows a task.
 DEFAULT_BUCKET_BITS = 20
-# Bucket boundaries per group for value-ordered positions.
-DEFAULT_BOUNDARIES = 256
-
-
-def _number_buckets(df: DataFrame, group: Sequence[str], bucket_cols: Sequence[str],
-                    order: Sequence[Column], pos_col: str, size_col: str | None) -> DataFrame:
-    """Number rows given bucket columns that are monotone in ``order`` within ``group``."""
-    sizes = df.groupBy(*group, *bucket_cols).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group).orderBy(*bucket_cols).rowsBetween(
-        Window.unboundedPreceding, -1)
-    starts = sizes.select(*group, *bucket_cols,
-                          F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"),
-                          *([F.sum("_n").over(Window.partitionBy(*group)).alias(size_col)]
-                            if size_col else []))
-    local = Window.partitionBy(*group, *bucket_cols).orderBy(*order)
-    numbered = df.withColumn("_rn", F.row_number().over(local))
-    out = numbered.join(starts, [*group, *bucket_cols])
-    return out.withColumn(pos_col, F.col("_start") + F.col("_rn") - 1).drop(
-        "_rn", "_start", *bucket_cols)
 
 
 def dense_index(df: DataFrame, key: str, idx_col: str = "idx",
@@ -45,43 +29,35 @@ def dense_index(df: DataFrame, key: str, idx_col: str = "idx",
     Buckets are fixed ranges of the key (``key >> bucket_bits``), so a bucket
     never holds more than 2^bucket_bits rows.
     """
-    with_bucket = df.withColumn("_bucket", F.shiftright(F.col(key), bucket_bits))
-    return _number_buckets(with_bucket, (), ("_bucket",), (F.col(key),), idx_col, None)
+    rows = df.withColumn("_bucket", F.shiftright(F.col(key), bucket_bits))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(key))
+    return (rows.withColumn("_rn", within).join(starts, "_bucket")
+            .withColumn(idx_col, F.col("_start") + F.col("_rn") - 1).drop("_rn", "_start", "_bucket"))
 
 
-def group_positions(df: DataFrame, group: Sequence[str], value: str, tiebreak: str,
-                    pos_col: str = "pos", size_col: str | None = None,
-                    boundaries: int = DEFAULT_BOUNDARIES, tie_bits: int = DEFAULT_BUCKET_BITS
-                    ) -> DataFrame:
+def group_positions(df: DataFrame, group: Sequence[str], value: str, tiebreak: str | None = None,
+                    pos_col: str = "pos", size_col: str | None = None) -> DataFrame:
     """Zero-based position within ``group`` by (``value``, ``tiebreak``) ascending.
 
-    ``value`` is numeric and ``tiebreak`` a unique integer within a group.
-    Approximate quantiles of ``value`` give up to ``boundaries`` cut points per
-    group. Each cut point is a bucket of its own, and the open intervals between
-    them are buckets too, so a value shared by many rows lands in a
-    single-valued bucket, which is split further by ranges of ``tiebreak``
-    (the only remaining order there). Positions are exact whatever the cut
-    points are; the cut points only balance the work.
+    The order must be unique within a group, and groups are not null. Rows are sorted into as many
+    ranges as the session has shuffle partitions and written once with their place, to the shared
+    work folder; a group's positions are those places, shifted by what its earlier ranges hold. Ties
+    of ``value`` may span ranges, so nothing depends on how values are spread.
 
     With ``size_col`` the group's row count is added as well.
     """
-    if not group:
-        out = group_positions(df.withColumn("_all", F.lit(0)), ("_all",), value, tiebreak,
-                              pos_col, size_col, boundaries, tie_bits)
-        return out.drop("_all")
-    group = tuple(group)
-    fractions = [i / boundaries for i in range(1, boundaries)]
-    cuts = df.groupBy(*group).agg(
-        F.percentile_approx(value, fractions, 4 * boundaries).alias("_cuts"))
-    cuts = cuts.select(*group, F.array_sort(F.array_distinct("_cuts")).alias("_cuts"))
-    v = F.col(value)
-    below = F.size(F.filter("_cuts", lambda c: c < v))
-    on_cut = F.exists("_cuts", lambda c: c == v)
-    joined = df.join(cuts, list(group))
-    with_bucket = joined.select(
-        *df.columns,
-        (below * 2 + on_cut.cast("int")).alias("_bucket"),
-        F.when(on_cut, F.shiftright(F.col(tiebreak), tie_bits)).otherwise(F.lit(0)).alias("_sub"),
-    )
-    return _number_buckets(with_bucket, group, ("_bucket", "_sub"),
-                           (v, F.col(tiebreak)), pos_col, size_col)
+    order = [*group, value, *([tiebreak] if tiebreak else [])]
+    placed = stored(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                    .withColumn("_place", F.monotonically_increasing_id()), "positions")
+    # The id's high bits number the range and its low 33 bits the row within it.
+    placed = placed.withColumn("_range", F.shiftright("_place", 33))
+    ranges = placed.groupBy("_range", *group).agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = ranges.select(
+        "_range", *group, (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift"),
+        *([F.sum("_n").over(Window.partitionBy(*group)).alias(size_col)] if size_col else []))
+    return (placed.join(shifts, ["_range", *group]).withColumn(pos_col, F.col("_place") + F.col("_shift"))
+            .select(*df.columns, *([size_col] if size_col else []), pos_col))

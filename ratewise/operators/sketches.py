@@ -6,10 +6,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.session import ship_package
+from ratewise.session import ship_package, stored
 
 
 def approx_distinct(df: DataFrame, column: str, rsd: float = 0.01) -> DataFrame:
@@ -73,17 +73,16 @@ def heavy_hitters(df: DataFrame, column: str, capacity: int = 400,
         yield pd.concat([out, pd.DataFrame({"v": [None], "c": [0], "rows": [rows]})
                          .astype({"c": "int64", "rows": "int64"})], ignore_index=True)
 
-    parts = ids.mapInPandas(summarize, "v bigint, c bigint, rows bigint")
+    # A few hundred counters per task are written once; the raw rows are not read again.
+    parts = stored(ids.mapInPandas(summarize, "v bigint, c bigint, rows bigint"), "heavy_hitters")
     merged = parts.groupBy("v").agg(F.sum("c").alias("c"), F.sum("rows").alias("rows"))
-    m = merged.where(F.col("v").isNull()).select(F.col("rows").alias("m"))
     counters = merged.where(F.col("v").isNotNull()).select("v", "c")
     # The (capacity + 1)-th largest merged count; the rows after the top are few.
-    nth = (counters.orderBy(F.col("c").desc()).limit(capacity + 1)
-           .withColumn("_r", F.row_number().over(Window.orderBy(F.col("c").desc())))
-           .where(F.col("_r") == capacity + 1).select(F.col("c").alias("cut")))
-    cut = m.withColumn("_k", F.lit(1)).join(nth.withColumn("_k", F.lit(1)), "_k", "left")
-    return (counters.withColumn("_k", F.lit(1)).join(cut, "_k")
-            .select(F.col("v").alias(column),
-                    (F.col("c") - F.coalesce(F.col("cut"), F.lit(0))).alias("est_cnt"), "m")
+    nth = (counters.orderBy(F.desc("c")).limit(capacity + 1)
+           .agg(F.count(F.lit(1)).alias("k"), F.min("c").alias("least"))
+           .select(F.when(F.col("k") > capacity, F.col("least")).otherwise(0).alias("cut")))
+    total = parts.agg(F.sum("rows").alias("m"))
+    return (counters.crossJoin(F.broadcast(nth)).crossJoin(F.broadcast(total))  # one row each
+            .select(F.col("v").alias(column), (F.col("c") - F.col("cut")).alias("est_cnt"), "m")
             .where(F.col("est_cnt") >= F.col("m") * report_share)
             .drop("m"))

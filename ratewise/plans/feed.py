@@ -130,18 +130,15 @@ def received_box_batch_time(spark: SparkSession, folder: str) -> DataFrame:
 def mutual_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of members who currently rate each other, once per pair, with both scores.
 
-    The live table has one row per (rater, rated) pair, so joining it to
-    itself on the reversed pair matches at most one row per row: the join is
-    keyed on both ids and a hot member spreads over many keys.
+    Both directions of a pair meet in one aggregation on the unordered pair, so
+    the feed is read once and a hot member spreads over many keys.
     """
-    live = live_ratings(spark, folder).where(F.col("from_member_id") != F.col("to_member_id"))
-    back = live.select(F.col("from_member_id").alias("b_from"), F.col("to_member_id").alias("b_to"),
-                       F.col("rating").alias("rating_ba"), F.col("batch_time").alias("b_time"))
-    pairs = live.where(F.col("from_member_id") < F.col("to_member_id")).join(
-        back, (F.col("from_member_id") == F.col("b_to")) & (F.col("to_member_id") == F.col("b_from")))
-    return pairs.select(F.col("from_member_id").alias("member_a"), F.col("to_member_id").alias("member_b"),
-                        F.col("rating").alias("rating_ab"), "rating_ba",
-                        F.greatest("batch_time", "b_time").alias("matched_at"))
+    a, b = F.col("from_member_id"), F.col("to_member_id")
+    both = live_ratings(spark, folder).where(a != b).groupBy(
+        F.least(a, b).alias("member_a"), F.greatest(a, b).alias("member_b")).agg(
+        F.max(F.when(a < b, F.col("rating"))).alias("rating_ab"),
+        F.max(F.when(a > b, F.col("rating"))).alias("rating_ba"), F.max("batch_time").alias("matched_at"))
+    return both.where("rating_ab is not null and rating_ba is not null")
 
 
 def rating_changes_by_hour(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,5 +63,5 @@ def test_results_survive_repartitioning(spark, sf0001):
     totals = feed_ops.latest_ratings(feed).groupBy(F.col("to_member_id").alias("member_id"), F.lit("g").alias("g")).agg(
         F.sum("rating").alias("total"))
     p1 = normalized(group_positions(totals, ["g"], "total", "member_id").collect())
-    p2 = normalized(group_positions(totals.repartition(7), ["g"], "total", "member_id", boundaries=4).collect())
+    p2 = normalized(group_positions(totals.repartition(7), ["g"], "total", "member_id").collect())
     assert p1 == p2

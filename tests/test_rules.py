@@ -163,7 +163,7 @@ def test_dense_index_over_small_buckets(spark):
 def test_group_positions_with_heavy_ties(spark):
     rows = [(g, i, (i * 7) % 5 if i % 3 else 2) for g in ("a", "b") for i in range(300)]
     df = spark.createDataFrame(rows, "g string, id long, v long")
-    got = {(r.g, r.id): r.pos for r in group_positions(df, ["g"], "v", "id", boundaries=8, tie_bits=3).collect()}
+    got = {(r.g, r.id): r.pos for r in group_positions(df, ["g"], "v", "id").collect()}
     for g in ("a", "b"):
         ordered = sorted((v, i) for gg, i, v in rows if gg == g)
         assert [got[(g, i)] for _, i in ordered] == list(range(len(ordered)))
@@ -191,13 +191,17 @@ def test_generated_ratings_are_repeatable_and_in_range(spark):
     assert len({r.rating for r in a}) == 10
 
 
-def test_pagerank_same_with_shuffled_senders(spark, sf0001):
+def test_pagerank_same_with_split_raters_and_shuffled_senders(spark, sf0001):
     from ratewise.sources.tables import read_input
     edges = read_input(spark, sf0001, "rating_history").where("to_member_id IS NOT NULL").selectExpr(
         "from_member_id AS src", "to_member_id AS dst")
-    broadcast = {r.id: r.rank for r in graph.pagerank(spark, edges).collect()}
-    shuffled = {r.id: r.rank for r in graph.pagerank(spark, edges, broadcast_rows=0).collect()}
-    assert shuffled == pytest.approx(broadcast, rel=1e-12)
+    whole = {r.id: r.rank for r in graph.pagerank(spark, edges).collect()}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        split = {r.id: r.rank for r in graph.pagerank(spark, edges, edges_per_part=20).collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert split == pytest.approx(whole, rel=1e-12)
 
 
 def test_columns_bind_by_name_on_write(spark, tmp_path):
