@@ -52,6 +52,7 @@ def test_jobs_score_every_held_out_pair(spark, sf001, job, pred, low, high):
     assert n > 0
     assert out.where(F.col(pred).isNull() | F.isnan(pred)).count() == 0
     assert out.where((F.col(pred) < low) | (F.col(pred) > high)).count() == 0
+    assert out.select(pred).distinct().count() > n / 2  # a prediction for the pair, not one guess for all
     # On these tables scores carry no viewer or item signal, so the model can
     # only match a constant guess; it must not be much worse than one.
     train_free_guess = out.agg(F.avg("rating")).collect()[0][0]
