@@ -20,8 +20,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm.texts import stored
-from ratewise.session import fresh_run_dir, ship_package
+from ratewise.session import fresh_run_dir, ship_package, stored
 
 #: Shorter payloads are always stored whole: referring to another would save nothing.
 LEAST_SHARED_BYTES = 100

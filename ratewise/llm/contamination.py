@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.llm.licenses import LOWER, UPPER, words_of
-from ratewise.llm.texts import stored, whole_text
+from ratewise.llm.texts import whole_text
+from ratewise.session import stored
 
 #: Words of a window, and of the groups whose smallest hash stands for it.
 WINDOW = 10

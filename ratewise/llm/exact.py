@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.llm.texts import stored, whole_text
+from ratewise.llm.texts import whole_text
+from ratewise.session import stored
 
 #: Runs merged into one in each round.
 FAN_IN = 8

@@ -16,7 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.llm.texts import stored, whole_text
+from ratewise.llm.texts import whole_text
+from ratewise.session import stored
 
 
 @dataclass(frozen=True)

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.llm.components import connected_components
-from ratewise.llm.texts import stored, whole_text
-from ratewise.session import ship_package
+from ratewise.llm.texts import whole_text
+from ratewise.session import ship_package, stored
 
 #: Words in a shingle, and the most differing bits of linked fingerprints.
 SHINGLE_WORDS = 3

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.llm.labelled import text_batches
-from ratewise.llm.texts import CHUNK_BYTES, RollingHash, stored, text_bytes, whole_text
-from ratewise.session import ship_package
+from ratewise.llm.texts import CHUNK_BYTES, RollingHash, text_bytes, whole_text
+from ratewise.session import ship_package, stored
 
 #: Bytes of a repeated string, and of the anchors within it.
 SPAN = 200

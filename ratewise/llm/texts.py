@@ -9,8 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.session import fresh_run_dir
-
 #: Texts are hashed in pieces of at most this many bytes, which bounds a task's memory.
 CHUNK_BYTES = 1 << 20
 
@@ -19,16 +17,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written to the shared work folder and read back.
-
-    This cuts the lineage: a lost executor costs its own tasks, never the steps before.
-    """
-    path = fresh_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def whole_text(column: str = "text") -> F.Column:
     """The text column with null read as the empty text."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
