@@ -21,6 +21,7 @@ REASON_NULL = "null"
 REASON_EMPTY = "empty"
 REASON_SHORT = "short"
 REASON_BAD_NUMBER = "bad_number"
+REASONS = (REASON_NULL, REASON_EMPTY, REASON_SHORT, REASON_BAD_NUMBER)
 
 # A line whose first three comma-separated fields are each spaces, an optional
 # sign, ASCII digits, spaces. The three groups are the digits with their sign.

@@ -57,9 +57,11 @@ def parse_messages(feed: DataFrame, strict: bool = False) -> DataFrame:
         classified = classified.where(F.assert_true(
             F.col("reason").isNull(), "rejected feed line in strict mode").isNull())
     # Dropping copies first also computes each parsed field once: a filter
-    # above the deduplication cannot be pushed below it and re-evaluated.
-    kept = classified.select("topic_partition", "msg_offset", *lines.FIELDS, "msg_ts", "reason")
-    return accepted(dedup_messages(kept))
+    # above the deduplication cannot be pushed below it and re-evaluated. All
+    # columns are of fixed width, which lets it hash instead of sort.
+    kept = classified.select("topic_partition", "msg_offset", *lines.FIELDS, "msg_ts",
+                             F.col("reason").isNull().alias("_accepted"))
+    return dedup_messages(kept).where("_accepted").drop("_accepted")
 
 
 def reject_messages(feed: DataFrame) -> DataFrame:
@@ -72,8 +74,15 @@ def reject_messages(feed: DataFrame) -> DataFrame:
 
 
 def classified_messages(feed: DataFrame) -> DataFrame:
-    """(topic_partition, msg_offset, msg_ts, reason), one row per distinct message."""
-    return dedup_messages(classify(feed).select("topic_partition", "msg_offset", "msg_ts", "reason"))
+    """(topic_partition, msg_offset, msg_ts, reason), one row per distinct message.
+
+    The reason travels as a number: with text among the columns, copies would be dropped by sorting.
+    """
+    reasons = F.array(*[F.lit(x) for x in lines.REASONS])
+    number = F.array_position(reasons, F.col("reason")).alias("_reason")
+    distinct = dedup_messages(classify(feed).select("topic_partition", "msg_offset", "msg_ts", number))
+    return distinct.select("topic_partition", "msg_offset", "msg_ts",
+                           F.get(reasons, F.col("_reason").cast("int") - 1).alias("reason"))
 
 
 def stamp_batch_time(df: DataFrame, interval_ms: int = 2000) -> DataFrame:
@@ -112,11 +121,11 @@ def late_messages(feed: DataFrame, delay_ms: int = 10000,
     The running maximum over offsets is computed in offset ranges: the maximum
     of every earlier range comes from a small per-range table, and only rows
     inside one range are sorted together. A hot partition is therefore spread
-    over many tasks instead of one.
+    over many tasks instead of one. Copies don't change a range's maximum.
     """
-    msgs = dedup_messages(feed.select("topic_partition", "msg_offset", "msg_ts"))
-    msgs = msgs.withColumn("_range", F.shiftright("msg_offset", bucket_bits))
-    per_range = msgs.groupBy("topic_partition", "_range").agg(F.max("msg_ts").alias("_range_max"))
+    arrived = feed.select("topic_partition", "msg_offset", "msg_ts", F.shiftright("msg_offset", bucket_bits).alias("_range"))
+    msgs = dedup_messages(arrived)
+    per_range = arrived.groupBy("topic_partition", "_range").agg(F.max("msg_ts").alias("_range_max"))
     earlier = Window.partitionBy("topic_partition").orderBy("_range").rowsBetween(
         Window.unboundedPreceding, -1)
     prior_ranges = per_range.select("topic_partition", "_range",
@@ -170,12 +179,12 @@ def rating_changes_by_hour(feed: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BI
     sorted together, so even a pair rated millions of times is spread over
     many tasks.
     """
-    rows = parse_messages(feed).select("from_member_id", "to_member_id", "msg_offset", "topic_partition",
-                                       "rating", "msg_ts")
     pair = ["from_member_id", "to_member_id"]
-    rows = rows.withColumn("_range", F.shiftright("msg_offset", bucket_bits))
-    last_in_range = rows.groupBy(*pair, "_range").agg(
-        F.max_by("rating", F.struct("msg_offset", "topic_partition")).alias("_last"))
+    in_range = F.shiftright("msg_offset", bucket_bits)
+    rows = parse_messages(feed).withColumn("_range", in_range)
+    last_in_range = latest_by_position(classify(feed).withColumn("_range", in_range), (*pair, "_range"), "msg_offset",
+                                       "topic_partition", ("rating",), include=F.col("reason").isNull()
+                                       ).withColumnRenamed("rating", "_last")
     earlier = Window.partitionBy(*pair).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     before_range = last_in_range.select(
         *pair, "_range", F.last("_last").over(earlier).alias("_before_range"))

@@ -41,3 +41,12 @@ def test_live_table_reduction_is_a_hash_aggregate_without_python(spark, sf0001):
 def test_parsing_stays_in_the_jvm(spark, sf0001):
     text = plan(feed_plans.parse_rating_lines(spark, sf0001))
     assert "Python" not in text and "ArrowEval" not in text
+
+
+def test_copies_of_messages_are_dropped_by_hashing(spark, sf0001):
+    for job in (feed_plans.parse_rating_lines, feed_plans.batch_row_counts, feed_plans.late_messages):
+        assert "SortAggregate" not in plan(job(spark, sf0001))
+
+
+def test_matches_read_the_feed_once(spark, sf0001):
+    assert plan(feed_plans.mutual_matches(spark, sf0001)).count("FileScan") == 1
