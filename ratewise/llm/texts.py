@@ -104,9 +104,8 @@ class TokenHasher:
     def __init__(self):
         self.rolling = RollingHash()
 
-    def tokens(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Token hashes of all texts in turn, and the byte at which each token starts."""
-        hashes, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    def _runs(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Per chunk: its first byte, its bytes and their prefix sums, and where its tokens start and end in it."""
         for a, b in _chunks(data):
             part = data[a:b]
             kind = _KIND[part]
@@ -118,12 +117,31 @@ class TokenHasher:
             cuts = np.flatnonzero(edge)
             starts, ends = cuts[:-1], cuts[1:]
             word = kind[starts] > 0
-            starts, ends = starts[word], ends[word]
-            sums = self.rolling.prefixes(_LOWER[part])
+            yield a, part, self.rolling.prefixes(_LOWER[part]), starts[word], ends[word]
+
+    def tokens(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Token hashes of all texts in turn, and the byte at which each token starts."""
+        hashes, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for a, _, sums, starts, ends in self._runs(data, bounds):
             hashes.append(self.rolling.between(sums, starts, ends))
             places.append(starts + a)
         return np.concatenate(hashes), np.concatenate(places)
 
+    def tokens_and_beginnings(self, data: np.ndarray, bounds: np.ndarray, n: int
+                              ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """As ``tokens``, and the hash of each token's first ``n`` characters.
+
+        A token of at most ``n`` characters is its own beginning, with the same hash.
+        """
+        hashes, places, beginnings = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        for a, part, sums, starts, ends in self._runs(data, bounds):
+            characters = np.append(np.flatnonzero((part & 0xC0) != 0x80), len(part))
+            after = np.minimum(np.searchsorted(characters, starts) + n, len(characters) - 1)
+            hashes.append(self.rolling.between(sums, starts, ends))
+            places.append(starts + a)
+            beginnings.append(self.rolling.between(sums, starts, np.minimum(characters[after], ends)))
+        return np.concatenate(hashes), np.concatenate(places), np.concatenate(beginnings)
+
 
 def ngram_features(tokens: np.ndarray, owners: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashed single tokens and token pairs as (owner, feature) arrays, repeats included.

@@ -23,6 +23,8 @@ from ratewise.session import ship_package
 
 #: Features are hashed to this many bits.
 FEATURE_BITS = 22
+#: Words that share this many first characters share a feature, so that an insult counts in all its inflected forms.
+BEGINNING = 5
 
 _ENDS = np.zeros(256, bool)
 _ENDS[[ord(c) for c in ".!?\n"]] = True
@@ -36,16 +38,18 @@ def sentence_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def sentence_sets(data: np.ndarray, bounds: np.ndarray, hasher: TokenHasher
                   ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct n-grams of each sentence as (sentence, feature) arrays, and the sentences' first bytes."""
+    """Distinct n-grams and word beginnings of each sentence as (sentence, feature) arrays, and the sentences' first bytes."""
     starts = sentence_starts(data, bounds)
-    tokens, places = hasher.tokens(data, np.union1d(bounds, starts))
+    tokens, places, beginnings = hasher.tokens_and_beginnings(data, np.union1d(bounds, starts), BEGINNING)
     owners = np.searchsorted(starts, places, "right") - 1
-    return *distinct_features(*ngram_features(tokens, owners, FEATURE_BITS), FEATURE_BITS), starts
+    holders, features = ngram_features(tokens, owners, FEATURE_BITS)
+    beginnings = (beginnings >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
+    return *distinct_features(np.concatenate([holders, owners]), np.concatenate([features, beginnings]), FEATURE_BITS), starts
 
 
 @dataclass
 class ToxicityModel:
-    """One weight per hashed n-gram and a bias give the log odds of a sentence."""
+    """One weight per hashed n-gram or word beginning and a bias give the log odds of a sentence."""
 
     weights: np.ndarray
     bias: float
@@ -124,7 +128,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: in
     bags, known = [bags[i] for i in order], known[order]
     doc = np.repeat(np.arange(len(bags)), [len(b) for b in bags])
     packed = np.concatenate(bags)
-    del bags
+    del bags, rows
     sentence = packed >> FEATURE_BITS  # within its document, in order
     first = np.r_[True, (doc[1:] != doc[:-1]) | (sentence[1:] != sentence[:-1])]
     return fit(doc[first], np.cumsum(first) - 1, packed & ((1 << FEATURE_BITS) - 1), known)

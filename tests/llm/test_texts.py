@@ -10,6 +10,7 @@ import re
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 from ratewise.llm import archives, contamination, licenses, pieces, quality, token_counts, toxicity
@@ -62,6 +63,16 @@ def test_toxicity_model_finds_the_offending_sentence(spark):
     assert [r.score for r in toxicity.score(table(spark, [None, ""]), model).collect()] == [0.0, 0.0]
 
 
+def test_toxicity_model_knows_an_insult_by_its_beginning(spark):
+    """The made-up insult hardly ever has the same ending twice."""
+    docs, labels = labelled(spark, toxic=True)
+    ending = F.substring(F.translate(F.md5(F.col("doc_id").cast("string")), "0123456789", "ghijklmnop"), 1, 4)
+    docs = docs.select("doc_id", F.regexp_replace("text", F.lit("you utter gnarfle"), F.concat(F.lit("Gnärf"), ending)).alias("text"))
+    model = toxicity.train(docs.where("doc_id < 300"), labels, "label")
+    rows = toxicity.score(docs.where("doc_id >= 300"), model).join(labels, "doc_id").collect()
+    assert sum((r.score >= 0.5) == r.label for r in rows) >= 97
+
+
 @pytest.mark.parametrize("job", [quality, toxicity])
 def test_without_labels_every_text_scores_alike(spark, job):
     docs, labels = labelled(spark, toxic=True)
