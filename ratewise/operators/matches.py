@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.operators.genders import member_gender
+from ratewise.operators.positions import group_positions
 
 
 def recommend_members(history: DataFrame, genders: DataFrame, top: int = 10, shortlist: int = 40,
@@ -18,11 +19,13 @@ def recommend_members(history: DataFrame, genders: DataFrame, top: int = 10, sho
     outer spaces; members without one form a group of their own. Members who never rated
     get their group's favourites, or everybody's if nobody in their group has rated.
 
-    For each pair of genders only the ``shortlist`` members with the best scores are
-    candidates, so rows grow with the members, not with pairs of them. Nobody is recommended
-    themselves or someone they have rated anywhere in the file; a rater who has already
-    rated most of a shortlist gets fewer recommendations.
+    Nobody is recommended themselves or someone they have rated anywhere in the file. Within
+    a pair of genders everyone shares one ranking. All read its first ``shortlist`` members;
+    a rater who has rated so many of those that fewer than ``top`` are left reads on, as far
+    as their own number of ratings can matter. Rows so grow with members and ratings, not
+    with pairs of members, and ``shortlist`` does not change the result.
     """
+    shortlist = max(shortlist, top)
     pair = ["from_member_id", "to_member_id"]
     rated = (history.where("to_member_id is not null and rating is not null")
              .groupBy(*pair).agg(F.max_by("rating", "line_no").alias("rating")))
@@ -39,16 +42,26 @@ def recommend_members(history: DataFrame, genders: DataFrame, top: int = 10, sho
         (F.sum(F.col("rating") - mean) / (F.count(F.lit(1)) + damping)).alias("liked"))
     taste = (scores.join(liked, ["from_gender", "to_gender", "to_member_id"]).groupBy("from_member_id", "to_gender")
              .agg((F.sum(F.col("rating") - mean - F.col("liked")) / (F.count(F.lit(1)) + damping)).alias("taste")))
-    best = Window.partitionBy("from_gender", "to_gender").orderBy(F.desc("liked"), "to_member_id")
-    candidates = liked.withColumn("_n", F.row_number().over(best)).where(F.col("_n") <= shortlist).drop("_n")
+    ranked = group_positions(liked.withColumn("_order", -F.col("liked")), ["from_gender", "to_gender"],
+                             "_order", "to_member_id", "_n").drop("_order")
+    candidates = ranked.where(F.col("_n") < shortlist)
     groups = candidates.select("from_gender").distinct().withColumn("group", F.col("from_gender"))
     everyone = (history.select("from_member_id").union(genders.select("member_id")).distinct()
                 .join(rater, "from_member_id", "left").withColumn("from_gender", F.coalesce("from_gender", unknown))
                 .join(groups, "from_gender", "left")
                 .select("from_member_id", F.coalesce("group", all_groups).alias("from_gender")))
+    seen = history.select(*pair).distinct()
+    barred = seen.union(everyone.select("from_member_id", F.col("from_member_id").alias("to_member_id"))).distinct()
+    short = (barred.join(everyone, "from_member_id").join(ranked, ["from_gender", "to_member_id"])
+             .groupBy("from_member_id", "from_gender", "to_gender")
+             .agg(F.count(F.lit(1)).alias("_barred"), F.count_if(F.col("_n") < shortlist).alias("_listed"))
+             .where(shortlist - F.col("_listed") < top))
+    further = (short.withColumn("_n", F.explode(F.sequence(F.lit(shortlist).cast("bigint"), F.col("_barred") + top - 1)))
+               .join(ranked, ["from_gender", "to_gender", "_n"]))
     predicted = F.least(F.greatest(mean + F.col("liked") + F.coalesce("taste", F.lit(0.0)), F.lit(1.0)), F.lit(10.0))
-    fresh = (everyone.join(candidates, "from_gender").where("from_member_id <> to_member_id")
-             .join(history.select(*pair).distinct(), pair, "left_anti")
+    offered = [*pair, "to_gender", "liked"]
+    fresh = (everyone.join(candidates, "from_gender").select(*offered).union(further.select(*offered))
+             .where("from_member_id <> to_member_id").join(seen, pair, "left_anti")
              .join(taste, ["from_member_id", "to_gender"], "left").withColumn("predicted_rating", predicted))
     order = Window.partitionBy("from_member_id").orderBy(F.desc("predicted_rating"), F.desc("liked"), "to_member_id")
     return (fresh.withColumn("rank", F.row_number().over(order) - 1).where(F.col("rank") < top)

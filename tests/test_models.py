@@ -81,6 +81,17 @@ def test_members_get_unrated_favourites_of_their_group(spark):
     assert all(r.to_member_id in favourites[r.from_member_id % 500] for r in out)
 
 
+def test_members_who_rated_the_favourites_get_the_next_best(spark):
+    # Made-up ratings: member r has rated members 0 to 3r, who are the best liked.
+    rows = [(100 * r + m, r, m, 100 - m) for r in range(30) for m in range(3 * r + 1)]
+    history = spark.createDataFrame(rows, "line_no long, from_member_id long, to_member_id long, rating long")
+    members = spark.createDataFrame([(m, "FM"[m % 2]) for m in range(90)], "member_id long, gender string")
+    few, all_ = (sorted(tuple(r)[:3] for r in recommend_members(history, members, top=4, shortlist=n).collect())
+                 for n in (4, 1000))
+    assert few == all_
+    assert sum(r[0] == 20 for r in few) == 4
+
+
 def test_every_member_gets_dense_ranks(spark, sf0001):
     out = models.member_match_recommendations(spark, sf0001).collect()
     per = {}
