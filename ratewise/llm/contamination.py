@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.llm.licenses import LOWER, UPPER, words_of
-from ratewise.llm.texts import whole_text
+from ratewise.llm.texts import whole_text, wrapped_id
 from ratewise.session import stored
 
 #: Words of a window, and of the groups whose smallest hash stands for it.
@@ -77,14 +77,14 @@ def shared_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``n_items`` counts the items with such a window, and ``items_sha256`` is the SHA-256 of
     their ids, sorted as text and joined by commas (of the empty text without any). Null and
     empty texts have no words; items without words match nothing; items that share an id
-    count once. Rows equal in ``doc_id`` and text get equal results.
+    count once. Rows equal in ``doc_id`` and text get equal results; a null id is an id like any other.
     """
     windows = stored(benchmark_windows(benchmark), "contamination")
     lengths = [r[0] for r in windows.select("length").distinct().collect()]
     prints = windows.select("print").distinct()
     n_prints, n_windows = prints.count(), windows.count()
 
-    texts = docs.select("doc_id", F.xxhash64(whole_text()).alias("text_key"), whole_text().alias("text"))
+    texts = docs.select(wrapped_id(), F.xxhash64(whole_text()).alias("text_key"), whole_text().alias("text"))
     words = ["doc_id", "text_key", words_of(F.col("text")).alias("words")]
 
     def every(n: int) -> Column:
@@ -118,6 +118,6 @@ def shared_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     joined = rows.select(*key, "n_words").join(n_hit.join(items, key), key, "left")
     listed = F.coalesce(F.array_join("items", ","), F.lit(""))
     hit = F.coalesce("n_hit", F.lit(0).cast("bigint"))
-    return joined.select("doc_id", "n_words", hit.alias("n_hit"),
+    return joined.select("doc_id.doc_id", "n_words", hit.alias("n_hit"),
                          F.coalesce(F.size("items"), F.lit(0)).cast("bigint").alias("n_items"),
                          F.sha2(listed, 256).alias("items_sha256"), (hit > 0).alias("contaminated"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.llm.labelled import text_batches
-from ratewise.llm.texts import CHUNK_BYTES, RollingHash, text_bytes, whole_text
+from ratewise.llm.texts import CHUNK_BYTES, RollingHash, text_bytes, whole_text, wrapped_id
 from ratewise.session import ship_package, stored
 
 #: Bytes of a repeated string, and of the anchors within it.
@@ -305,8 +305,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Every byte covered by a SPAN-byte string that also starts anywhere else in the table, the same
     text included, is removed; what repeats is judged on the texts as given. ``n_spans`` counts
     the maximal stretches removed. ``kept`` is binary, as a cut may part a character. Null
-    and short texts lose nothing. Rows that repeat an id and its text remove each other's text.
+    and short texts lose nothing. Rows that repeat an id and its text remove each other's text;
+    a null id is an id like any other.
     """
+    docs = docs.select(wrapped_id(), "text")
     spans = (repeated_spans(docs).groupBy("doc_id", "text_key")
              .agg(F.collect_set(F.struct("at", "end")).alias("spans")))
     keyed = docs.select("doc_id", F.xxhash64(whole_text()).alias("text_key"), whole_text().alias("text"))
@@ -335,4 +337,4 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     number = F.lit(0).cast("bigint")
     schema = docs.select("doc_id", *(number.alias(c) for c in names[1:4]), F.lit("").alias(names[4]),
                          F.lit(b"").alias(names[5])).schema
-    return joined.mapInArrow(each, schema)
+    return joined.mapInArrow(each, schema).select("doc_id.doc_id", *names[1:])

@@ -22,6 +22,11 @@ def whole_text(column: str = "text") -> F.Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def wrapped_id() -> F.Column:
+    """``doc_id`` in a struct. Joins match equal structs even if the id in them is null."""
+    return F.struct("doc_id").alias("doc_id")
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All UTF-8 bytes of a null-free Arrow text column, and where each value starts and ends.
 

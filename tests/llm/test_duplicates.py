@@ -116,6 +116,8 @@ def plain_removal(rows: dict) -> dict:
 
 
 def test_repeated_strings_equal_brute_force(docs):
+    copy = 420  # the text of row 0 again; here it has no id
+    docs = docs.selectExpr(f"nullif(doc_id, {copy}) AS doc_id", "text", "kept")
     want = plain_removal({r.doc_id: r.text for r in docs.collect()})
     assert sum(x[1] for x in want.values()) > 5000
     assert {r[0]: (*r[1:5], bytes(r[5])) for r in substrings.remove_repeats(docs).collect()} == want

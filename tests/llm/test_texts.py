@@ -117,7 +117,9 @@ def test_benchmark_overlap_equals_brute_force(spark):
                     found |= ids
         listed = ",".join(sorted(map(str, found)))
         want[i] = len(own), len(hit), len(found), hashlib.sha256(listed.encode()).hexdigest(), bool(hit)
-    got = contamination.shared_passages(table(spark, texts), table(spark, items, "item_id"))
+    want[None] = want.pop(40)  # one row with a benchmark passage has no id
+    docs = table(spark, texts).selectExpr("nullif(doc_id, 40) AS doc_id", "text")
+    got = contamination.shared_passages(docs, table(spark, items, "item_id"))
     assert {r[0]: tuple(r)[1:] for r in got.collect()} == want
 
 
