@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm import archives, contamination, exact, licenses, pieces, quality, simhash, substrings, token_counts, toxicity
+from ratewise.llm import (archives, contamination, exact, licenses, pieces, quality, repeats, simhash, substrings,
+                          token_counts, toxicity)
 from ratewise.llm.labelled import held_out
 from ratewise.llm.texts import read_table
 
@@ -92,3 +93,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """What the compressed archives of all pages say about each page, read back from them."""
     rows = archives.archive_round_trip(read_table(spark, folder, "pages"))
     return rows.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def repeated_windows_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the word windows that also stand elsewhere."""
+    rows = repeats.without_repeats(read_table(spark, folder, "documents"))
+    return rows.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
