@@ -23,6 +23,14 @@ HISTORY = T.StructType([
     T.StructField("rating", T.LongType()),
 ])
 
+# Scores that members gave to profiles suggested to them; a greater id is a later suggestion.
+SUGGESTIONS = T.StructType([
+    T.StructField("suggestion_id", T.LongType()),
+    T.StructField("from_member_id", T.LongType()),
+    T.StructField("to_member_id", T.LongType()),
+    T.StructField("rating", T.LongType()),
+])
+
 # The member reference file.
 GENDERS = T.StructType([
     T.StructField("member_id", T.LongType()),
@@ -48,6 +56,7 @@ INPUTS = {
     "rating_messages": FEED,
     "rating_history": HISTORY,
     "member_genders": GENDERS,
+    "suggestion_ratings": SUGGESTIONS,
     "movie_catalog": MOVIES,
     "movie_scores": MOVIE_SCORES,
 }
