@@ -87,7 +87,7 @@ def fit_support_vectors(features: list[np.ndarray], labels: np.ndarray, ratios:
     return QualityModel((weights * ratios).astype(np.float32), bias)
 
 
-def train(docs: DataFrame, labels: DataFrame, label: str = "quality", max_rows: int = 12_000) -> QualityModel:
+def train(docs: DataFrame, labels: DataFrame, label: str = "quality", max_rows: int = 8_000) -> QualityModel:
     """Fit to a sample of at most ``max_rows`` labelled documents.
 
     The sample's features, a few kilobytes a text, are what reaches this process. Without rows

@@ -26,6 +26,9 @@ FEATURE_BITS = 22
 #: Words that share this many first characters share a feature, so that an insult counts in all its inflected forms.
 BEGINNING = 5
 
+#: Chances below this are hints. They count a tenth in a document, or long clean texts would gather enough of them.
+HINT = 0.2
+
 _ENDS = np.zeros(256, bool)
 _ENDS[[ord(c) for c in ".!?\n"]] = True
 
@@ -55,10 +58,11 @@ class ToxicityModel:
     bias: float
 
     def sentences(self, owners: np.ndarray, features: np.ndarray, n: int) -> np.ndarray:
-        """The probability that each sentence is toxic; one without n-grams is clean."""
-        odds = np.bincount(owners, self.weights[features], minlength=n) + self.bias
-        sizes = np.bincount(owners, minlength=n)
-        return np.where(sizes > 0, 1 / (1 + np.exp(-np.clip(odds, -500, 500))), 0.0)
+        """The probability that each sentence is toxic; one without a telling feature is clean."""
+        weights = self.weights[features]
+        odds = np.bincount(owners, weights, minlength=n) + self.bias
+        telling = np.bincount(owners, weights != 0, minlength=n)
+        return np.where(telling > 0, 1 / (1 + np.exp(-np.clip(odds, -500, 500))), 0.0)
 
 
 def noisy_or(chances: np.ndarray, owners: np.ndarray, n: int) -> np.ndarray:
@@ -66,6 +70,11 @@ def noisy_or(chances: np.ndarray, owners: np.ndarray, n: int) -> np.ndarray:
     return -np.expm1(np.bincount(owners, np.log1p(-np.minimum(chances, 1 - 1e-12)), minlength=n))
 
 
+def document_scores(chances: np.ndarray, owners: np.ndarray, n: int) -> np.ndarray:
+    """Scores of documents by the chances of their sentences."""
+    return noisy_or(np.where(chances < HINT, chances / 10, chances), owners, n)
+
+
 def fit(docs: np.ndarray, sentences: np.ndarray, features: np.ndarray, labels: np.ndarray,
         passes: int = 100, rate: float = 50.0, penalty: float = 1e-4, least_ratio: float = 2.0, certainty: float = 3.0) -> ToxicityModel:
     """Maximise the likelihood of document labels over sentence weights.
@@ -97,7 +106,7 @@ def fit(docs: np.ndarray, sentences: np.ndarray, features: np.ndarray, labels: n
     return ToxicityModel(weights.astype(np.float32), float(bias))
 
 
-def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int = 6_000) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int = 4_800) -> ToxicityModel:
     """Fit to a sample of at most ``max_rows`` labelled documents.
 
     The sample's hashed sentences are what reaches this process. Without rows of both classes
@@ -123,7 +132,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: in
     bags = [x.values.to_numpy() for chunk in rows.column("packed").chunks for x in chunk]
     if len(np.unique(known)) < 2:
         toxic = bool(len(known)) and known[0] == 1
-        return ToxicityModel(np.zeros(1 << FEATURE_BITS, np.float32), 50.0 if toxic else -50.0)
+        return ToxicityModel(np.full(1 << FEATURE_BITS, 50.0 if toxic else 0.0, np.float32), 0.0)
     order = sorted(range(len(bags)), key=lambda i: (len(bags[i]), bags[i].tobytes(), known[i]))
     bags, known = [bags[i] for i in order], known[order]
     doc = np.repeat(np.arange(len(bags)), [len(b) for b in bags])
@@ -139,7 +148,7 @@ def score(docs: DataFrame, model: ToxicityModel, offending: float = 0.5) -> Data
 
     ``offences`` lists the sentences whose own probability is at least ``offending``, as
     structs of first byte, length in bytes and probability. Only the text is read. A null
-    text counts as empty; a text without sentences scores 0.
+    text counts as empty; a text without a telling word scores 0, however long it is.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -155,7 +164,7 @@ def score(docs: DataFrame, model: ToxicityModel, offending: float = 0.5) -> Data
                 owners, features, starts = sentence_sets(data, bounds, hasher)
                 chances = shared.value.sentences(owners, features, len(starts))
                 text_of = np.searchsorted(bounds, starts, "right") - 1
-                whole = noisy_or(chances, text_of, len(part))
+                whole = document_scores(chances, text_of, len(part))
                 bad = np.flatnonzero(chances >= offending)
                 ends = np.append(starts[1:], len(data))
                 cuts = np.searchsorted(text_of[bad], np.arange(len(part) + 1)).astype(np.int32)

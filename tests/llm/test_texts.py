@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 from ratewise.llm import archives, contamination, licenses, pieces, quality, token_counts, toxicity
+from ratewise.llm.labelled import labelled_sample
 
 WORD = re.compile("[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 ASCII_LOWER = str.maketrans(licenses.UPPER, licenses.LOWER)
@@ -73,6 +74,25 @@ def test_toxicity_model_knows_an_insult_by_its_beginning(spark):
     assert sum((r.score >= 0.5) == r.label for r in rows) >= 97
 
 
+def test_length_alone_is_not_toxic(spark):
+    docs, labels = labelled(spark, toxic=True)
+    model = toxicity.train(docs.where("doc_id < 300"), labels, "label")
+    clean = [r.text for r in docs.join(labels, "doc_id").where("label = 0").collect()]
+    texts = ["The river runs past the old mill. " * 2000, " ".join(clean), " ".join(clean) + " You utter gnarfle."]
+    river, joined, insulted = (r.score for r in toxicity.score(table(spark, texts).coalesce(1), model).collect())
+    assert river < 0.01 and joined < 0.5 < insulted
+
+
+def test_sample_is_drawn_from_the_given_texts_and_bounded(spark):
+    docs = table(spark, [f"text {i}" for i in range(50)] + ["long " * 3000])
+    labels = spark.range(100_000).selectExpr("id doc_id", "cast(id % 2 as int) label")
+    sample = labelled_sample(docs, labels, "label", 20)
+    assert sample.count() == 20 == labelled_sample(docs, labels, "label", 20).intersectAll(sample).count()
+    few = labelled_sample(docs, labels, "label", 1000, max_bytes=700).collect()
+    assert 80 < len(few) * 7 and sum(len(r.text) for r in few) <= 700
+    assert labelled_sample(docs.limit(0), labels, "label", 20).count() == 0
+
+
 @pytest.mark.parametrize("job", [quality, toxicity])
 def test_without_labels_every_text_scores_alike(spark, job):
     docs, labels = labelled(spark, toxic=True)
