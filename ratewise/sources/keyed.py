@@ -11,10 +11,10 @@ Reducing to one row per key is a grouped ``max`` over a struct whose leading
 fields are the ordering columns: an aggregation with map-side partial
 combining, so repeated keys and hot keys are collapsed before the shuffle.
 
-``compact`` rewrites the current rows into a single version at a new location;
-the old location stays readable until the new one is complete. ``upkeep`` does the
-same in place, between the batches of a continuous run. The design assumes one
-writer per table and gives readers no isolation beyond that.
+``compact`` rewrites the current rows into a single version at a new location; the old
+one stays readable. In a continuous run, ``rewrite`` does so after every ``rewrite_every``
+batches and moves the table there, so a read never merges more batches than that.
+``newest_location`` tells other processes where it is. One writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -29,6 +29,9 @@ from ratewise.operators.keys import latest_by_position
 
 VERSION = "_version"
 
+#: Batches after which a table is rewritten: half an hour of 2-second batches.
+REWRITE_EVERY = 900
+
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select and cast the columns of ``schema`` by name (string to number, double to float...)."""
@@ -51,12 +54,20 @@ def _fs(spark: SparkSession, location: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
+def newest_location(spark: SparkSession, location: str) -> str:
+    """Where the table created at ``location`` has been rewritten to last; ``location`` itself if never."""
+    fs, path = _fs(spark, location.rstrip("/"))
+    jvm = spark.sparkContext._jvm
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path}-*/{VERSION}=-1/_SUCCESS")) or []
+    return max((f.getPath().getParent().getParent().toString() for f in found), default=location)
+
+
 class KeyedTable:
     """A Parquet table with a primary key and replace-on-write semantics."""
 
     def __init__(self, spark: SparkSession, location: str, schema: T.StructType,
                  keys: Sequence[str], order: Sequence[str] = (), name: str | None = None,
-                 message_position: bool = False):
+                 message_position: bool = False, rewrite_every: int = REWRITE_EVERY):
         """``order`` names the columns whose greatest value wins for a key.
 
         With ``message_position`` the order is a message position
@@ -70,8 +81,10 @@ class KeyedTable:
         self.order = tuple(order)
         self.name = name
         self.message_position = message_position
-        self._written: set[int] = set()  # by this object, and still there
-        self._replaced: set[int] = set()  # of these, folded into a later one
+        self.rewrite_every = rewrite_every
+        self.first_location = self.location
+        self._made_here = False
+        self._left: str | None = None  # made here, and no longer read by queries that start now
         if message_position and len(self.order) != 2:
             raise ValueError("a message position is (offset, partition)")
 
@@ -83,10 +96,12 @@ class KeyedTable:
 
     # -- creation -----------------------------------------------------------
     def create(self) -> KeyedTable:
-        """Create the table if it does not exist; creating it again changes nothing."""
+        """Create the table if it does not exist; creating it again only finds where it was rewritten to."""
+        self.location = newest_location(self.spark, self.first_location)
         fs, path = _fs(self.spark, self.location)
         if not fs.exists(path):
             fs.mkdirs(path)
+            self._made_here = True
         if self.name:
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
             self.spark.sql(
@@ -112,11 +127,12 @@ class KeyedTable:
         return versions[-1] + 1 if versions else 0
 
     # -- writes -------------------------------------------------------------
-    def upsert(self, df: DataFrame, version: int | None = None) -> int:
+    def upsert(self, df: DataFrame, version: int | None = None, distinct_keys: bool = False) -> int:
         """Write a batch; its rows replace stored rows with the same key.
 
         ``version`` is the write's identity: rewriting a version replaces that
-        write instead of adding another one. Null keys fail the write.
+        write instead of adding another one. Null keys fail the write. With ``distinct_keys``
+        the caller says that no key repeats in the batch, which saves a shuffle.
         """
         if version is None:
             version = self.next_version()
@@ -125,14 +141,13 @@ class KeyedTable:
         for k in self.keys:
             not_null = not_null & F.col(k).isNotNull()
         rows = rows.where(F.assert_true(not_null, "null key in keyed table write").isNull())
-        self._write(self._reduce(rows), version)
+        self._write(rows if distinct_keys else self._reduce(rows), version)
+        if (version + 1) % self.rewrite_every == 0:
+            self.rewrite(version)
         return version
 
     def _write(self, rows: DataFrame, version: int) -> None:
         path = f"{self.location}/{VERSION}={version}"
-        if version not in self.versions():
-            self._written.add(version)  # noted first, so that upkeep also clears what a failed write leaves
-        self._replaced.discard(version)
         rows.write.mode("overwrite").parquet(path)
         if self.name:
             # The catalog tracks partitions; register the version just written.
@@ -140,39 +155,30 @@ class KeyedTable:
                            f"LOCATION '{path}'")
             self.spark.catalog.refreshTable(self.name)
 
-    def upkeep(self, last: bool = False) -> None:
-        """Fold the versions that this object has written into one, at the same location.
+    def rewrite(self, after: int) -> None:
+        """Rewrite the current rows beside the table and go on there, between two writes.
 
-        Call it between writes. Readers need not know: the folded rows are written beside the old
-        versions, and a read of both gives the same current rows, also if the folding stops half-way.
-        The old versions go at the next upkeep, so a query that is still reading them has until
-        then; with ``last`` they go at once. Versions written by earlier runs are never removed;
-        ``compact`` leaves them behind.
-
-        Only for tables ordered by message position, where rows say themselves which is newer.
+        ``after`` is the last version written and names the new folder. The folder left behind
+        serves queries that are still reading it until the next rewrite; then it is removed if this
+        object made it. A rewrite that stops half-way leaves the table where it was.
         """
-        if not self.message_position:
-            raise ValueError("upkeep needs a table ordered by message position")
-        self._remove(self._replaced)
-        present = self.versions()
-        mine = [v for v in present if v in self._written]
-        if len(mine) > 1:
-            # Below every write id, so that no later batch can overwrite the folded rows.
-            folded = min(present[0], 0) - 1
-            rows = self.stored_rows().where(F.col(VERSION).isin(mine)).drop(VERSION)
-            self._write(self._reduce(rows).select(*self.schema.names), folded)
-            self._replaced.update(mine)
-        if last:
-            self._remove(self._replaced)
-
-    def _remove(self, versions: set[int]) -> None:
-        for version in sorted(versions):
-            if self.name:
-                self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({VERSION} = {version})")
-            fs, path = _fs(self.spark, f"{self.location}/{VERSION}={version}")
+        moved = self.compact(f"{self.first_location}-{after:012d}")
+        left, versions = self.location, self.versions()
+        self.location = moved.location
+        if self.name:
+            folded = f"PARTITION ({VERSION} = -1)"
+            if -1 in versions:
+                self.spark.sql(f"ALTER TABLE {self.name} {folded} SET LOCATION '{self.location}/{VERSION}=-1'")
+            else:
+                self.spark.sql(f"ALTER TABLE {self.name} ADD {folded} LOCATION '{self.location}/{VERSION}=-1'")
+            for version in versions:
+                if version != -1:
+                    self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({VERSION} = {version})")
+            self.spark.catalog.refreshTable(self.name)
+        if self._left:
+            fs, path = _fs(self.spark, self._left)
             fs.delete(path, True)
-            self._written.discard(version)
-        versions.clear()
+        self._left, self._made_here = left if self._made_here else None, True
 
     # -- reads --------------------------------------------------------------
     def stored_rows(self, max_version: int | None = None) -> DataFrame:
@@ -186,6 +192,8 @@ class KeyedTable:
     def current(self, max_version: int | None = None) -> DataFrame:
         """The current rows: the latest row per key across all versions."""
         df = self.stored_rows(max_version)
+        if len(self.versions()) == 1:  # a version holds each key once
+            return df.select(*self.schema.names)
         best = self._reduce(df.drop(VERSION) if self.message_position else df, (VERSION,))
         return best.select(*[f.name for f in self.schema.fields])
 

@@ -1,68 +1,86 @@
-"""Upkeep of a live table between writes: readers see no change, replaced rows go."""
+"""Tables that are rewritten between writes: readers see no change, replaced rows go."""
 
 from __future__ import annotations
 
+import os
 import uuid
 
 import pytest
 
 from ratewise import schemas
+from ratewise.plans import movies
 from ratewise.sources.keyed import KeyedTable
-from ratewise.streaming.ingest import LiveTables
+from ratewise.streaming import monitor
 
 BATCHES = [[(1, 2, 5, 2000, 0, 0), (1, 3, 6, 2000, 1, 0)], [(1, 2, 9, 4000, 7, 0)], [(1, 2, 4, 6000, 3, 0), (4, 4, 1, 6000, 8, 0)]]
+WANT = [(1, 2, 9, 4000, 7, 0), (1, 3, 6, 2000, 1, 0), (4, 4, 1, 6000, 8, 0)]
 
 
 def _rows(df):
     return sorted(tuple(r)[:6] for r in df.collect())
 
 
-def _table(spark, folder, name=None):
-    return KeyedTable(spark, f"{folder}/live", schemas.LIVE_RATINGS, schemas.LIVE_RATINGS_KEYS, schemas.LIVE_RATINGS_ORDER,
-                      name=name, message_position=True).create()
+def _table(spark, folder, name=None, every=900):
+    return KeyedTable(spark, f"{folder}/live", schemas.LIVE_RATINGS, schemas.LIVE_RATINGS_KEYS,
+                      schemas.LIVE_RATINGS_ORDER, name=name, message_position=True, rewrite_every=every).create()
 
 
 def _write(spark, table, n):
     table.upsert(spark.createDataFrame(BATCHES[n], schemas.LIVE_RATINGS), version=n)
 
 
-WANT = [(1, 2, 9, 4000, 7, 0), (1, 3, 6, 2000, 1, 0), (4, 4, 1, 6000, 8, 0)]
-
-
-def test_a_query_started_before_upkeep_still_finishes(spark, tmp_path):
+def test_a_query_started_before_a_rewrite_still_finishes(spark, tmp_path):
     table = _table(spark, tmp_path, "upkeep_" + uuid.uuid4().hex)
     _write(spark, table, 0), _write(spark, table, 1)
     reading = table.current()
-    table.upkeep()
-    assert _rows(reading) == WANT[:2] == _rows(table.current())
+    table.rewrite(1)
+    assert _rows(reading) == WANT[:2] == _rows(table.current()) == _rows(table.stored_rows())
     _write(spark, table, 2), _write(spark, table, 1)  # the second batch is replayed
     assert _rows(table.current()) == WANT
-    table.upkeep(last=True)
+    table.rewrite(2)
     assert _rows(table.stored_rows()) == WANT == _rows(spark.table(table.name))
+    assert not os.path.exists(f"{tmp_path}/live")  # left two rewrites ago
 
 
-def test_upkeep_that_stops_half_way(spark, tmp_path, monkeypatch):
+def test_a_rewrite_that_stops_half_way(spark, tmp_path, monkeypatch):
     table = _table(spark, tmp_path)
     for n in range(3):
         _write(spark, table, n)
     with monkeypatch.context() as m:
-        m.setattr(table, "_remove", lambda versions: (_ for _ in ()).throw(OSError("stopped")) if versions else None)
-        with pytest.raises(OSError):
-            table.upkeep(last=True)
-    assert _rows(table.current()) == WANT
-    table.upkeep(last=True)
+        m.setattr(table, "current", lambda: spark.range(1).selectExpr("raise_error('stopped')"))
+        with pytest.raises(Exception, match="stopped"):
+            table.rewrite(2)
+    assert _rows(table.current()) == WANT == _rows(_table(spark, tmp_path).current())
+    table.rewrite(2)
     assert _rows(table.stored_rows()) == WANT
 
 
-def test_versions_of_earlier_runs_stay(spark, tmp_path):
-    _write(spark, _table(spark, tmp_path), 0)
-    table = _table(spark, tmp_path)
-    _write(spark, table, 1), _write(spark, table, 2)
-    table.upkeep(last=True)
-    assert 0 in table.versions() and len(table.versions()) == 2
-    assert _rows(table.current()) == WANT
-
-
-def test_only_tables_with_message_positions(spark, tmp_path):
-    with pytest.raises(ValueError):
-        LiveTables.at(spark, str(tmp_path)).rejects.upkeep()
+def test_a_later_run_goes_on_where_the_table_was_moved(spark, tmp_path):
+    table = _table(spark, tmp_path, every=2)
+    _write(spark, table, 0), _write(spark, table, 1)  # rewritten here
+    later = _table(spark, tmp_path)
+    assert later.location.endswith("live-000000000001")
+    _write(spark, later, 2)
+    assert _rows(later.current()) == WANT
+    later.rewrite(2)
+    assert later.location.endswith("live-000000000002")
+    assert os.path.exists(table.location)  # made by the earlier run, so not removed
+
+
+def test_tables_without_message_positions(spark, tmp_path):
+    table = monitor.rater_counts_table(spark, str(tmp_path))
+    table.rewrite_every = 2
+    for n in range(5):
+        table.upsert(spark.createDataFrame([(1, n, n), (10 + n, 1, n)], monitor.RATER_COUNTS), version=n)
+    assert table.versions() == [-1, 4]
+    assert _rows(table.current()) == [(1, 4, 4), *((10 + n, 1, n) for n in range(5))]
+
+
+def test_lookups_read_a_stored_table(spark, sf0001):
+    stored, scores = movies.load_movies(spark, sf0001), movies.load_movies_with_ratings(spark, sf0001)
+    written = stored.versions(), scores.versions()
+    assert movies.movie_by_id(stored, 19).collect() == movies.movie_lookup(spark, sf0001, 19).collect()
+    assert movies.movies_with_greater_id(stored, 50).count() == stored.current().where("movie_id > 50").count()
+    of_one = movies.ratings_of_movie(scores, 1).collect()
+    assert [r.pos for r in sorted(of_one, key=lambda r: r.user_id)] == list(range(len(of_one))) and of_one
+    assert written == (stored.versions(), scores.versions())
