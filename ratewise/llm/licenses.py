@@ -1,16 +1,16 @@
 """Licence notices, found through a positional index of their rare words.
 
-Notices are templates of words. Every file is reduced to its licence words and
-their positions. A template is looked up by those of its words that are rarest
-in the corpus; each place where one stands proposes an alignment, and the
-template's other words are then expected at their own distances. Key phrases
-must be there word for word.
+Notices are templates of words, kept as postings: word, template and position in it. Every
+file is reduced to its licence words and their positions and joined with the postings. Words
+of a template that stand in a file at the template's own distances agree on where it would
+begin, so counting by that place aligns them all at once. A place counts only if it is proposed by
+one of the template's words that are rarest in the corpus, and key phrases must be there word for word.
 """
 
 from __future__ import annotations
 
+import json
 import math
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -54,6 +54,8 @@ FILLERS = frozenset("a and any are in is of or the this to under use with".split
 #: Words by which each template is looked up, and the share of its weight that must be in place.
 LOOKUP_WORDS = 2
 LEAST_SHARE = 0.8
+#: Shares are summed as whole numbers, so that their order does not matter.
+SHARES = 10 ** 9
 
 #: Everything but ASCII letters and digits and non-ASCII characters parts words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -87,31 +89,41 @@ def word_weights(hits: DataFrame) -> dict[str, float]:
     return weights | {None: math.log(total + 2)}
 
 
-def alignments(template: Template, weights: dict[str, float]) -> Column:
-    """Where the template may stand in ``hits``: structs of first word, share of weight in place, and verdict."""
-    words = _offsets(template.text)
-    weight = {w: max(weights.get(w, weights[None]), 1e-6) for _, w in words}
-    rare = sorted(words, key=lambda x: (-weight[x[1]], x))[:LOOKUP_WORDS]
+def postings(templates: tuple[Template, ...], weights: dict[str, float]) -> list[dict]:
+    """A row per template and word: its position, share of the template's weight, and role.
 
-    def starts(at: int, word: str) -> Column:
-        return F.transform(F.filter("hits", lambda h: h["word"] == word), lambda h: h["at"] - at)
+    ``rare`` words look the template up; ``key`` words belong to a phrase that must be whole, which takes ``keys`` of them.
+    """
+    rows = []
+    for number, template in enumerate(templates):
+        text, words = template.text.split(), _offsets(template.text)
+        weight = {w: max(weights.get(w, weights[None]), 1e-6) for _, w in words}
+        rare = sorted(words, key=lambda x: (-weight[x[1]], x))[:LOOKUP_WORDS]
+        key = set()
+        for phrase in map(str.split, template.phrases):
+            at = next(i for i in range(len(text)) if text[i:i + len(phrase)] == phrase)
+            key |= set(range(at, at + len(phrase)))
+        total = sum(weight[w] for _, w in words)
+        rows += [{"word": w, "template": number, "label": template.label, "name_only": template.name_only, "offset": i,
+                  "share": round(weight[w] / total * SHARES), "rare": (i, w) in rare, "key": i in key, "keys": len(key)}
+                 for i, w in words]
+    return rows
 
-    def there(first: Column, at: int, word: str) -> Column:
-        return F.array_contains(F.col("hits"), F.struct((first + at).alias("at"), F.lit(word).alias("word")))
 
-    def judged(first: Column) -> Column:
-        total = sum(weight[w] for _, w in words)
-        share = sum((F.when(there(first, i, w), weight[w]).otherwise(0.0) for i, w in words), F.lit(0.0)) / total
-        verdict = F.lit(True)
-        for phrase in template.phrases:
-            at = [m.start() for m in re.finditer(rf"\b{phrase}\b", template.text)][0]
-            skip = len(template.text[:at].split())
-            for i, w in enumerate(phrase.split()):
-                verdict = verdict & there(first, skip + i, w)
-        return F.struct(first.alias("first"), F.least(share, F.lit(1.0)).alias("share"), verdict.alias("whole"))
+def alignments(rows: DataFrame, templates: tuple[Template, ...]) -> DataFrame:
+    """``row, label, name_only, first, share, whole`` for every place where a template may stand.
 
-    found = F.transform(F.array_distinct(F.concat(*(starts(i, w) for i, w in rare))), judged)
-    return F.when(F.size("hits") > 0, found).otherwise(F.filter(found, lambda x: F.lit(False)))
+    ``share`` is how much of the template's weight is in place from word ``first`` on.
+    """
+    table = json.dumps(postings(templates, word_weights(rows)))
+    kind = ("array<struct<word:string,template:int,label:string,name_only:boolean,offset:int,share:bigint,"
+            "rare:boolean,key:boolean,keys:int>>")
+    known = rows.sparkSession.range(1).select(F.inline(F.from_json(F.lit(table), kind)))
+    places = rows.select("row", F.inline("hits")).join(known, "word").groupBy(
+        "row", "template", (F.col("at") - F.col("offset")).alias("first"))
+    return (places.agg(F.first("label").alias("label"), F.first("name_only").alias("name_only"), F.max("rare").alias("rare"),
+                       (F.count_if("key") == F.first("keys")).alias("whole"), F.sum("share").alias("share"))
+            .where("rare").withColumn("share", F.least(F.col("share") / SHARES, F.lit(1.0))).drop("rare", "template"))
 
 
 def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES) -> DataFrame:
@@ -122,25 +134,21 @@ def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES)
     ``base_labels`` their labels. ``labels`` adds those of longer notices whose key
     phrases stand there and of whose weight at least LEAST_SHARE is in place. Labels are
     distinct, sorted and joined by commas; ``score`` is the largest share of any template found
-    at one place. Null and empty texts have no words. Only ``doc_id`` and ``text`` are read.
+    at one place. Null and empty texts have no words, repeated rows get equal results, and an
+    empty table gives an empty one. Only ``doc_id`` and ``text`` are read.
     """
-    rows = stored(licence_words(docs, templates), "licenses")
-    weights = word_weights(rows)
-    found = rows.select("doc_id", "n_words", *(alignments(t, weights).alias(f"t{i}") for i, t in enumerate(templates)))
-
-    def places(i: int) -> Column:
-        return F.filter(f"t{i}", lambda x: x["whole"] & (x["share"] >= LEAST_SHARE))
-
-    def labels(chosen: list[int]) -> Column:
-        named = F.array(*(F.when(F.size(places(i)) > 0, templates[i].label) for i in chosen))
-        return F.array_join(F.array_sort(F.array_distinct(F.array_compact(named))), ",")
-
-    every = range(len(templates))
-    names = [i for i in every if templates[i].name_only]
-    base = F.concat(*(F.transform(places(i), lambda x: x["first"]) for i in names))
-    score = F.array_max(F.concat(F.array(F.lit(0.0)), *(F.transform(f"t{i}", lambda x: x["share"]) for i in every)))
-    return (found.withColumn("_base", base)
-            .select("doc_id", "n_words", F.size("_base").cast("bigint").alias("n_base"),
-                    F.array_min("_base").cast("bigint").alias("first_word"),
-                    F.array_max("_base").cast("bigint").alias("last_word"),
-                    labels(names).alias("base_labels"), labels(list(every)).alias("labels"), score.alias("score")))
+    rows = stored(licence_words(docs, templates).withColumn("row", F.monotonically_increasing_id()), "licenses")
+    stands = F.col("whole") & (F.col("share") >= LEAST_SHARE)
+    base = stands & F.col("name_only")
+    found = alignments(rows, templates).groupBy("row").agg(
+        F.count_if(base).alias("n_base"), F.min(F.when(base, F.col("first"))).alias("first_word"),
+        F.max(F.when(base, F.col("first"))).alias("last_word"), F.collect_set(F.when(base, F.col("label"))).alias("base"),
+        F.collect_set(F.when(stands, F.col("label"))).alias("all"), F.max("share").alias("score"))
+
+    def listed(labels: str) -> Column:
+        return F.coalesce(F.array_join(F.array_sort(labels), ","), F.lit(""))
+
+    return rows.select("row", "doc_id", "n_words").join(found, "row", "left").select(
+        "doc_id", "n_words", F.coalesce("n_base", F.lit(0).cast("bigint")).alias("n_base"),
+        F.col("first_word").cast("bigint"), F.col("last_word").cast("bigint"), listed("base").alias("base_labels"),
+        listed("all").alias("labels"), F.coalesce("score", F.lit(0.0)).alias("score"))

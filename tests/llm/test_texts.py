@@ -100,6 +100,41 @@ def test_without_labels_every_text_scores_alike(spark, job):
     assert len({r.score for r in job.score(docs, model).collect()}) == 1
 
 
+def test_licences_equal_trying_every_template_everywhere(spark):
+    rng = random.Random(6)
+    vocabulary = sorted({w for t in licenses.TEMPLATES for w in t.text.split()}) + ["river", "mill"]
+    texts = [None, ""] + [" ".join(rng.choice([rng.choice(vocabulary), rng.choice(licenses.TEMPLATES).text])
+                                   for _ in range(rng.randrange(1, 25))) for _ in range(150)]
+    docs = table(spark, texts)
+    weights = licenses.word_weights(licenses.licence_words(docs))
+    rows = {r.doc_id: r for r in licenses.scan_licenses(docs).collect()}
+    assert len(rows) == len(texts)
+    for i, text in enumerate(texts):
+        own, labels, score = words(text), set(), 0.0
+        for template in licenses.TEMPLATES:
+            parts = [(k, w) for k, w in enumerate(template.text.split()) if w not in licenses.FILLERS]
+            weight = {w: max(weights.get(w, weights[None]), 1e-6) for _, w in parts}
+            rare = sorted(parts, key=lambda x: (-weight[x[1]], x))[:licenses.LOOKUP_WORDS]
+            total = sum(weight[w] for _, w in parts)
+            for first in range(-20, len(own)):
+                def there(k, w):
+                    return 0 <= first + k < len(own) and own[first + k] == w
+                if any(there(*x) for x in rare):
+                    share = sum(weight[w] for k, w in parts if there(k, w)) / total
+                    score = max(score, share)
+                    at = [template.text[:template.text.index(p)].count(" ") for p in template.phrases]
+                    if share >= licenses.LEAST_SHARE and all(there(a + k, w) for a, p in zip(at, template.phrases)
+                                                             for k, w in enumerate(p.split())):
+                        labels.add(template.label)
+        assert rows[i].labels == ",".join(sorted(labels)) and rows[i].score == pytest.approx(score, abs=1e-6), text
+
+
+def test_a_very_long_list_of_licences(spark):
+    row = licenses.scan_licenses(table(spark, ["mit license " * 50_000])).first()
+    assert (row.n_base, row.first_word, row.last_word, row.labels) == (50_000, 0, 99_998, "mit")
+    assert licenses.scan_licenses(table(spark, ["x"]).limit(0)).count() == 0
+
+
 def test_licence_names_and_notices(spark):
     texts = [None, "", "MIT-License! the mit license", "Licensed under the Apache License, Version 2.0.", "mit. no license",
              "GNU General Public License, version 3", "Licensed under CC BY-NC 4.0.", "general public licenses", "mit license " * 300]
