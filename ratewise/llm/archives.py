@@ -110,8 +110,10 @@ def planned_records(pages: DataFrame) -> DataFrame:
     rows = pages.select(F.col("page_id").cast("bigint").alias("page_id"), F.col("url").cast("string").alias("url"),
                         payload.alias("payload"), F.octet_length(payload).cast("bigint").alias("size"),
                         F.sha2(payload, 256).alias("digest"))
-    first = (rows.where(F.col("size") >= LEAST_SHARED_BYTES).groupBy("digest", "size")
-             .agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("_rows")).where("_rows > 1").drop("_rows"))
+    # Stored, so that Spark can send a short list to all pages, or split the copies of one common page.
+    first = stored(rows.where(F.col("size") >= LEAST_SHARED_BYTES).groupBy("digest", "size")
+                   .agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("_rows")).where("_rows > 1").drop("_rows"),
+                   "archives")
     other = F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))
     return (rows.join(first, ["digest", "size"], "left")
             .select("page_id", "url", F.when(~other, F.col("payload")).alias("payload"), "size", "digest",

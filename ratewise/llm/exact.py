@@ -67,7 +67,8 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     digests = stored(text_digests(docs), "exact")
     last_run = digests.agg(F.max("run")).first()[0]
     groups = merge_runs(digests, 1 + (last_run or 0))
-    repeated = groups.where("group_size > 1").select("text_sha256", "n_bytes", "check", "keep_id", "group_size")
+    # Stored, because Spark splits the rows of one common text only where no aggregate stands before the join.
+    repeated = stored(groups.where("group_size > 1").select("text_sha256", "n_bytes", "check", "keep_id", "group_size"), "exact")
     joined = digests.join(repeated, ["text_sha256", "n_bytes", "check"], "left")
     size = F.coalesce("group_size", F.lit(1).cast("bigint"))
     keep = F.when(size > 1, F.col("keep_id")).otherwise(F.col("doc_id"))

@@ -37,6 +37,23 @@ def docs(spark):
     return spark.createDataFrame(rows, "doc_id bigint, text string, kept string").repartition(5)
 
 
+def test_one_common_text_is_split_over_tasks(spark):
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in small}
+    for k, v in small.items():
+        spark.conf.set(k, v)
+    try:
+        rows = spark.range(40_000).selectExpr("id doc_id", "if(id % 20 = 0, cast(id as string), 'the same') text").repartition(16)
+        found = exact.duplicate_groups(rows)
+        assert len(found.collect()) == 40_000
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def test_exact_copies_equal_the_reference_sql(docs):
     got = {tuple(r) for r in exact.duplicate_groups(docs).collect()}
     con = duckdb.connect()
