@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratewise.operators.genders import member_gender
 from ratewise.operators.positions import group_positions
+from ratewise.session import stored
 
 
 def recommend_members(history: DataFrame, genders: DataFrame, top: int = 10, shortlist: int = 40,
@@ -38,8 +39,8 @@ def recommend_members(history: DataFrame, genders: DataFrame, top: int = 10, sho
               .withColumn("to_gender", F.coalesce("to_gender", unknown)))
     mean = rated.agg(F.avg("rating")).first()[0] or 0.0
     every_group = scores.withColumn("from_gender", F.explode(F.array("from_gender", all_groups)))
-    liked = every_group.groupBy("from_gender", "to_gender", "to_member_id").agg(
-        (F.sum(F.col("rating") - mean) / (F.count(F.lit(1)) + damping)).alias("liked"))
+    liked = stored(every_group.groupBy("from_gender", "to_gender", "to_member_id").agg(
+        (F.sum(F.col("rating") - mean) / (F.count(F.lit(1)) + damping)).alias("liked")), "favourites")
     taste = (scores.join(liked, ["from_gender", "to_gender", "to_member_id"]).groupBy("from_member_id", "to_gender")
              .agg((F.sum(F.col("rating") - mean - F.col("liked")) / (F.count(F.lit(1)) + damping)).alias("taste")))
     ranked = group_positions(liked.withColumn("_order", -F.col("liked")), ["from_gender", "to_gender"],

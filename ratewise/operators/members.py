@@ -54,8 +54,9 @@ def fair_scores(ratings: DataFrame, damping: float = 5.0, tolerance: float = 1e-
     n, damp = F.count(F.lit(1)), F.lit(damping)
 
     # The rest a rater leaves unexplained, and how much of a common shift their own offset would absorb.
-    raters = ratings.groupBy("from_member_id").agg(
-        (F.sum(F.col("rating") - mean) / (n + damp)).alias("offset"), (n / (n + damp)).alias("absorbed"))
+    # Totals are stored before they meet the ratings again, so that Spark can split the busiest raters there.
+    raters = stored(ratings.groupBy("from_member_id").agg(
+        (F.sum(F.col("rating") - mean) / (n + damp)).alias("offset"), (n / (n + damp)).alias("absorbed")), "fair_scores")
     weight = F.col("n_raters") + damp
     start = (ratings.join(raters, "from_member_id").groupBy(F.col("to_member_id").alias("member_id"))
              .agg(n.alias("n_raters"), F.avg("rating").alias("avg_rating"),
@@ -67,8 +68,8 @@ def fair_scores(ratings: DataFrame, damping: float = 5.0, tolerance: float = 1e-
     slack = 1.0 - (seen.get["shift"] or 0.0)
 
     for _ in range(max_rounds):
-        spread = (ratings.join(state.selectExpr("member_id to_member_id", "step"), "to_member_id")
-                  .groupBy("from_member_id").agg((F.sum("step") / (n + damp)).alias("echo")))
+        spread = stored(ratings.join(state.selectExpr("member_id to_member_id", "step"), "to_member_id")
+                        .groupBy("from_member_id").agg((F.sum("step") / (n + damp)).alias("echo")), "fair_scores")
         back = (ratings.join(spread, "from_member_id").groupBy(F.col("to_member_id").alias("member_id"))
                 .agg(F.sum("echo").alias("echo")))
         moved = state.join(back, "member_id").withColumn("pull", weight * F.col("step") - F.col("echo")).drop("echo")

@@ -9,7 +9,7 @@ import pytest
 
 from ratewise import schemas
 from ratewise.plans import live
-from ratewise.streaming import bursts, encounters, ingest
+from ratewise.streaming import bursts, encounters, ingest, monitor
 from tests.compare import assert_same, duck
 from tests.test_streams import DRAIN, PARTS, _drop_last_commit, _stage, _stream, split_feed  # the fixture is used by name
 
@@ -43,6 +43,17 @@ def _messages(spark, folder, batches):
     return spark.readStream.schema(schemas.FEED).option("maxFilesPerTrigger", 1).parquet(f"{folder}/*")
 
 
+def test_a_message_a_day_late_counts_once(spark, tmp_path):
+    day = 1_777_852_800
+    batches = [[(day + 90_000, 1, 7), (day + 90_001, 2, 7)], [(day, 1, 8)], [(day + 90_002, 1, 7)]]
+    source = str(tmp_path / "feed")
+    feed = _messages(spark, source, batches)
+    spark.read.schema(schemas.FEED).parquet(f"{source}/001").write.parquet(f"{source}/003")  # sent again
+    table = monitor.rater_messages_table(spark, str(tmp_path / "t"))
+    ingest.run_until_drained(monitor.start_rater_messages(feed, table, str(tmp_path / "c"), trigger=DRAIN))
+    assert {r.from_member_id: r.n_ratings for r in monitor.rater_counts(table).collect()} == {1: 3, 2: 1}
+
+
 def test_late_ratings_join_two_alerts(spark, tmp_path):
     day = 1_777_852_800
     bursts_apart = [(day + 100, r, 7) for r in range(6)] + [(day + 200, r, 7) for r in range(6)]

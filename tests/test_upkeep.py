@@ -68,10 +68,10 @@ def test_a_later_run_goes_on_where_the_table_was_moved(spark, tmp_path):
 
 
 def test_tables_without_message_positions(spark, tmp_path):
-    table = monitor.rater_counts_table(spark, str(tmp_path))
+    table = monitor.moving_average_table(spark, str(tmp_path))
     table.rewrite_every = 2
     for n in range(5):
-        table.upsert(spark.createDataFrame([(1, n, n), (10 + n, 1, n)], monitor.RATER_COUNTS), version=n)
+        table.upsert(spark.createDataFrame([(1, n, float(n)), (10 + n, 1, float(n))], monitor.MOVING_AVERAGE), version=n)
     assert table.versions() == [-1, 4]
     assert _rows(table.current()) == [(1, 4, 4), *((10 + n, 1, n) for n in range(5))]
 
