@@ -140,7 +140,9 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: in
     del bags, rows
     sentence = packed >> FEATURE_BITS  # within its document, in order
     first = np.r_[True, (doc[1:] != doc[:-1]) | (sentence[1:] != sentence[:-1])]
-    return fit(doc[first], np.cumsum(first) - 1, packed & ((1 << FEATURE_BITS) - 1), known)
+    of_sentence, numbers, features = doc[first], np.cumsum(first) - 1, packed & ((1 << FEATURE_BITS) - 1)
+    del doc, packed, sentence, first
+    return fit(of_sentence, numbers, features, known)
 
 
 def score(docs: DataFrame, model: ToxicityModel, offending: float = 0.5) -> DataFrame:
