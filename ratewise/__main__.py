@@ -13,9 +13,9 @@ import argparse
 import inspect
 import sys
 
-from ratewise.plans import dating, estimates, feed, graph, live, members, models, movies
+from ratewise.plans import dating, estimates, feed, graph, live, members, models, movies, timeline
 
-MODULES = (dating, feed, live, graph, movies, estimates, members, models)
+MODULES = (dating, feed, live, graph, movies, estimates, members, models, timeline)
 
 
 def jobs() -> dict:
