@@ -85,6 +85,14 @@ REJECTS = T.StructType([
 ])
 REJECTS_KEYS = ("topic_partition", "msg_offset")
 
+# Messages per micro-batch interval.
+BATCH_COUNTS = T.StructType([
+    T.StructField("batch_time", T.LongType()),
+    T.StructField("n_messages", T.LongType()),
+    T.StructField("n_accepted", T.LongType()),
+    T.StructField("n_rejected", T.LongType()),
+])
+
 MOVIES_TABLE = MOVIES
 MOVIES_KEYS = ("movie_id",)
 

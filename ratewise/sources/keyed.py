@@ -15,11 +15,13 @@ combining, so repeated keys and hot keys are collapsed before the shuffle.
 one stays readable. In a continuous run, ``rewrite`` does so after every ``rewrite_every``
 batches and moves the table there, so a read never merges more batches than that.
 ``newest_location`` tells other processes where it is. One writer per table is assumed.
+
+``TotalsTable`` keeps sums: rows of different writes add up instead of replacing each other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,12 +69,14 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, location: str, schema: T.StructType,
                  keys: Sequence[str], order: Sequence[str] = (), name: str | None = None,
-                 message_position: bool = False, rewrite_every: int = REWRITE_EVERY):
+                 message_position: bool = False, rewrite_every: int = REWRITE_EVERY,
+                 trim: Callable[[DataFrame], DataFrame] | None = None):
         """``order`` names the columns whose greatest value wins for a key.
 
         With ``message_position`` the order is a message position
         (offset, partition), reduced with a hash aggregate over the packed
-        position instead of a sort-based struct maximum.
+        position instead of a sort-based struct maximum. ``trim`` takes the current
+        rows and leaves out those that have served their time, as in a preview of the newest.
         """
         self.spark = spark
         self.location = location.rstrip("/")
@@ -82,6 +86,7 @@ class KeyedTable:
         self.name = name
         self.message_position = message_position
         self.rewrite_every = rewrite_every
+        self.trim = trim or (lambda rows: rows)
         self.first_location = self.location
         self._made_here = False
         self._left: str | None = None  # made here, and no longer read by queries that start now
@@ -122,20 +127,27 @@ class KeyedTable:
                 out.append(int(name.split("=", 1)[1]))
         return sorted(out)
 
+    def last_rewritten(self) -> int:
+        """The last write that the table's latest rewrite took in; -1 if it was never rewritten."""
+        return -1 if self.location == self.first_location else int(self.location[-12:])
+
     def next_version(self) -> int:
-        versions = self.versions()
-        return versions[-1] + 1 if versions else 0
+        return max(self.last_rewritten(), *self.versions(), -1) + 1
 
     # -- writes -------------------------------------------------------------
     def upsert(self, df: DataFrame, version: int | None = None, distinct_keys: bool = False) -> int:
         """Write a batch; its rows replace stored rows with the same key.
 
         ``version`` is the write's identity: rewriting a version replaces that
-        write instead of adding another one. Null keys fail the write. With ``distinct_keys``
-        the caller says that no key repeats in the batch, which saves a shuffle.
+        write instead of adding another one, and a write that a rewrite has already taken in
+        is skipped. So a table belongs to one stream's checkpoint, whose batches number its writes.
+        Null keys fail the write. With ``distinct_keys`` the caller says that no key repeats in the
+        batch, which saves a shuffle.
         """
         if version is None:
             version = self.next_version()
+        if version <= self.last_rewritten():
+            return version
         rows = conform(df, self.schema)
         not_null = F.lit(True)
         for k in self.keys:
@@ -158,10 +170,13 @@ class KeyedTable:
     def rewrite(self, after: int) -> None:
         """Rewrite the current rows beside the table and go on there, between two writes.
 
-        ``after`` is the last version written and names the new folder. The folder left behind
+        ``after`` is the last version written and names the new folder; a table that was rewritten
+        after that version stays where it is. The folder left behind
         serves queries that are still reading it until the next rewrite; then it is removed if this
         object made it. A rewrite that stops half-way leaves the table where it was.
         """
+        if after <= self.last_rewritten():
+            return
         moved = self.compact(f"{self.first_location}-{after:012d}")
         left, versions = self.location, self.versions()
         self.location = moved.location
@@ -193,9 +208,9 @@ class KeyedTable:
         """The current rows: the latest row per key across all versions."""
         df = self.stored_rows(max_version)
         if len(self.versions()) == 1:  # a version holds each key once
-            return df.select(*self.schema.names)
+            return self.trim(df.select(*self.schema.names))
         best = self._reduce(df.drop(VERSION) if self.message_position else df, (VERSION,))
-        return best.select(*[f.name for f in self.schema.fields])
+        return self.trim(best.select(*[f.name for f in self.schema.fields]))
 
     def compact(self, new_location: str) -> KeyedTable:
         """Rewrite the current rows as one version at ``new_location`` and return it.
@@ -207,8 +222,19 @@ class KeyedTable:
         them; where order falls to the version, such a write still wins.
         """
         version = -1
-        target = KeyedTable(self.spark, new_location, self.schema, self.keys, self.order,
-                            message_position=self.message_position)
+        target = type(self)(self.spark, new_location, self.schema, self.keys, self.order,
+                            message_position=self.message_position, trim=self.trim)
         target.create()
         self.current().write.mode("overwrite").parquet(f"{target.location}/{VERSION}={version}")
         return target
+
+
+class TotalsTable(KeyedTable):
+    """A keyed table whose rows of one key add up, column by column.
+
+    Each write brings what its batch adds. A replayed batch replaces its own share, or is
+    skipped once a rewrite holds it, so nothing is counted twice.
+    """
+
+    def _reduce(self, df: DataFrame, extra_order: Sequence[str] = ()) -> DataFrame:
+        return df.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in self.schema.names if c not in self.keys])

@@ -9,7 +9,7 @@ import pytest
 
 from ratewise import schemas
 from ratewise.plans import movies
-from ratewise.sources.keyed import KeyedTable
+from ratewise.sources.keyed import KeyedTable, TotalsTable
 from ratewise.streaming import monitor
 
 BATCHES = [[(1, 2, 5, 2000, 0, 0), (1, 3, 6, 2000, 1, 0)], [(1, 2, 9, 4000, 7, 0)], [(1, 2, 4, 6000, 3, 0), (4, 4, 1, 6000, 8, 0)]]
@@ -67,6 +67,30 @@ def test_a_later_run_goes_on_where_the_table_was_moved(spark, tmp_path):
     assert os.path.exists(table.location)  # made by the earlier run, so not removed
 
 
+def test_a_batch_replayed_after_the_rewrite_that_followed_it(spark, tmp_path):
+    table = _table(spark, tmp_path, every=2)
+    _write(spark, table, 0), _write(spark, table, 1)  # rewritten here, before the stream noted the batch as done
+    later = _table(spark, tmp_path, every=2)
+    _write(spark, later, 1)
+    assert _rows(later.current()) == WANT[:2] and later.next_version() == 2
+    _write(spark, later, 2)
+    later.rewrite(later.next_version() - 1)
+    assert _rows(later.stored_rows()) == WANT
+
+
+def test_totals_add_up_once(spark, tmp_path):
+    def at():
+        return TotalsTable(spark, f"{tmp_path}/totals", schemas.BATCH_COUNTS, ("batch_time",), rewrite_every=2).create()
+
+    table = at()
+    for version in (0, 1, 1, 0, 2, 2):  # the second batch is replayed after a rewrite, the third before one
+        table.upsert(spark.createDataFrame([(2000, 3, 2, 1), (2000 * version, 1, 1, 0)], schemas.BATCH_COUNTS), version)
+        table = at()
+    assert _rows(table.current()) == [(0, 1, 1, 0), (2000, 10, 7, 3), (4000, 1, 1, 0)]
+    table.rewrite(2)
+    assert _rows(table.stored_rows().drop("_version")) == [(0, 1, 1, 0), (2000, 10, 7, 3), (4000, 1, 1, 0)]
+
+
 def test_tables_without_message_positions(spark, tmp_path):
     table = monitor.moving_average_table(spark, str(tmp_path))
     table.rewrite_every = 2
