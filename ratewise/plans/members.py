@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewise.operators import members
+from ratewise.operators import members, pairing
 from ratewise.plans import feed
 from ratewise.sources.tables import read_input
 
@@ -19,6 +19,12 @@ def fair_member_scores(spark: SparkSession, folder: str, damping: float = 5.0) -
     return members.fair_scores(feed.unified_ratings(spark, folder).where("rating between 1 and 10"), damping)
 
 
+def date_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of members for an evening of dates, one partner each; those who like each other most meet first."""
+    ratings = feed.unified_ratings(spark, folder).where("rating between 1 and 10")
+    return pairing.pair_up(pairing.mutual_likings(ratings))
+
+
 def rating_circles(spark: SparkSession, folder: str) -> DataFrame:
     """How closely each member's partners are linked among themselves."""
     return members.circles(read_input(spark, folder, "rating_history"))
