@@ -147,6 +147,7 @@ class KeyedTable:
         if version is None:
             version = self.next_version()
         if version <= self.last_rewritten():
+            df.write.format("noop").mode("overwrite").save()  # a stream's own state still needs the batch to run
             return version
         rows = conform(df, self.schema)
         not_null = F.lit(True)
