@@ -56,7 +56,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def piece_round_trip(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
-    """Number and digest of every document's pieces, and digest of the text they decode to.
+    """Number and digest of every document's pieces, and digests of the text they decode to and of their places.
 
     ``model_file`` defaults to ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
     """
@@ -65,10 +65,15 @@ def piece_round_trip(spark: SparkSession, folder: str, model_file: str | None =
 
 
 def piece_digests(rows: DataFrame) -> DataFrame:
-    """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of encoded texts."""
-    return rows.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                       F.sha2("decoded", 256).alias("decoded_sha256"))
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256, starts_sha256`` of encoded texts.
+
+    ``starts_sha256`` is over the byte of the text at which each piece starts, written like the ids.
+    """
+    def digest(numbers: str) -> Column:
+        return F.sha2(F.array_join(F.col(numbers).cast("array<string>"), " "), 256)
+
+    return rows.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), digest("ids").alias("ids_sha256"),
+                       F.sha2("decoded", 256).alias("decoded_sha256"), digest("starts").alias("starts_sha256"))
 
 
 def paragraph_tokens(spark: SparkSession, folder: str, ranks_file: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from ratewise.llm import archives, contamination, licenses, pieces, quality, token_counts, toxicity
+from ratewise.llm import archives, contamination, licenses, pieces, quality, queries, token_counts, toxicity
 from ratewise.llm.labelled import labelled_sample
 
 WORD = re.compile("[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -216,6 +217,23 @@ def test_pieces_equal_the_library_and_cover_the_text(odd_texts):
                 assert part.decode().replace(" ", "▁") == encoder.library.id_to_piece(i)
 
 
+def test_piece_digests_equal_the_library(spark, odd_texts):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=model)
+
+    def digest(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    docs = table(spark, [None, *odd_texts, "a b", "a b"])
+    got = {r.doc_id: tuple(r)[1:] for r in queries.piece_digests(pieces.encode_texts(docs, model)).collect()}
+    for i, text in enumerate(["", *odd_texts, "a b", "a b"]):
+        ids = library.encode(text, add_eos=True)
+        assert got[i][:3] == (len(ids), digest(" ".join(map(str, ids))), digest(library.decode(ids)))
+    assert got[0][3] == digest("0")  # only the end id, at the end of an empty text
+    assert got[len(odd_texts) + 1][3] == digest("0 1 3")
+    assert queries.piece_digests(pieces.encode_texts(docs.limit(0), model)).collect() == []
+
+
 def test_character_map_replaces_the_longest_prefix(odd_texts):
     library = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc")
     spec = library.serialized_normalizer_spec
@@ -242,3 +260,54 @@ def test_section_tokens_add_up_and_rules_allot_crossing_tokens(spark, odd_texts)
     assert token_counts.allot(np.array(starts), np.array(sections))[0].tolist() == [0, 0, 1]
     assert token_counts.allot(np.array(starts), np.array(sections), "most")[0].tolist() == [0, 1, 1]
     assert len(spans.encode(" " * 1_000_000)[0]) > 0
+
+
+def _paragraph_tokens(text: str, encoding) -> list[tuple]:
+    """Start, length, tokens and crossing tokens of each paragraph, found line by line and token by token."""
+    starts, at = [0], 0
+    for line in text.split("\n")[:-1] if text.endswith("\n") else text.split("\n"):
+        if line and at:
+            starts.append(at)
+        at += len(line) + 1
+    ends = [*starts[1:], len(text)]
+    cuts = [len(text[:s].encode()) for s in starts]
+    tokens, crossing, place = [0] * len(starts), [0] * len(starts), 0
+    for i in encoding.encode_ordinary(text):
+        end = place + len(encoding.decode_single_token_bytes(i))
+        section = max(n for n, cut in enumerate(cuts) if cut <= place)
+        tokens[section] += 1
+        crossing[section] += any(place < cut < end for cut in cuts)
+        place = end
+    return [(n, s, e - s, t, c) for n, (s, e, t, c) in enumerate(zip(starts, ends, tokens, crossing))]
+
+
+def test_paragraph_tokens_equal_a_plain_loop(spark, odd_texts):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    texts = [*odd_texts, "one two\n\nthree\n four", "x;\n\n\ny {\n  z\n}\n"]
+    rows = token_counts.section_tokens(table(spark, texts), ranks).collect()
+    encoding = token_counts.TokenSpans(ranks).texts
+    for i, text in enumerate(texts):
+        assert sorted(tuple(r)[1:] for r in rows if r.doc_id == i) == _paragraph_tokens(text, encoding), repr(text)
+
+
+def test_long_white_space_splits_like_the_library(monkeypatch, odd_texts):
+    spans = token_counts.TokenSpans(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    texts = [*odd_texts, "it's   12\n\n  x ", " \t  a", "a" + " " * 300 + "b" + " " * 9]
+    usual = [spans.encode(t)[0].tolist() for t in texts]
+    monkeypatch.setattr(token_counts, "LONG_SPACE", 1)
+    assert [spans.encode(t)[0].tolist() for t in texts] == usual
+
+
+def test_class_ratios_equal_counting_texts():
+    texts, labels = [[1, 5], [5], [5, 9], [1]], [1, 1, 0, 0]
+    got = quality.class_ratios([np.array(t) for t in texts], np.array(labels))
+    for feature in (1, 5, 9, 10):
+        shares = [(sum(feature in t for t, y in zip(texts, labels) if y == value) + 1) / (labels.count(value) + 2)
+                  for value in (1, 0)]
+        assert got[feature] == pytest.approx(np.log(shares[0] / shares[1]))
+
+
+def test_judged_rows_name_the_held_out_ones(spark):
+    rows = queries._judged(table(spark, ["x"] * 50), queries.held_out(3, 1)).collect()
+    assert [r.held_out for r in rows] == [zlib.crc32(str(r.doc_id).encode()) % 3 == 1 for r in rows]
+    assert {r.predicted for r in rows} == {1}  # a score of 0.5 counts as 1
