@@ -11,7 +11,7 @@ from ratewise.session import stored
 
 
 def recommend_members(history: DataFrame, genders: DataFrame, top: int = 10, shortlist: int = 40,
-                      damping: float = 5.0) -> DataFrame:
+                      damping: float = 5.0, without: DataFrame | None = None) -> DataFrame:
     """``from_member_id, to_member_id, rank, predicted_rating``: up to ``top`` members for everyone known.
 
     A prediction is the mean score, plus how members of the rater's gender rate the other
@@ -22,9 +22,11 @@ def recommend_members(history: DataFrame, genders: DataFrame, top: int = 10, sho
 
     Nobody is recommended themselves or someone they have rated anywhere in the file. Within
     a pair of genders everyone shares one ranking. All read its first ``shortlist`` members;
-    a rater who has rated so many of those that fewer than ``top`` are left reads on, as far
-    as their own number of ratings can matter. Rows so grow with members and ratings, not
+    of these, each takes ``top`` and as many more as they have rated. A rater who has rated so many
+    that fewer than ``top`` are left reads on, as far as their own number of ratings can matter. Rows so grow with members and ratings, not
     with pairs of members, and ``shortlist`` does not change the result.
+
+    Members in ``without`` (``from_member_id``) get no recommendations.
     """
     shortlist = max(shortlist, top)
     pair = ["from_member_id", "to_member_id"]
@@ -51,17 +53,23 @@ def recommend_members(history: DataFrame, genders: DataFrame, top: int = 10, sho
                 .join(rater, "from_member_id", "left").withColumn("from_gender", F.coalesce("from_gender", unknown))
                 .join(groups, "from_gender", "left")
                 .select("from_member_id", F.coalesce("group", all_groups).alias("from_gender")))
+    if without is not None:
+        everyone = everyone.join(without, "from_member_id", "left_anti")
     seen = history.select(*pair).distinct()
     barred = seen.union(everyone.select("from_member_id", F.col("from_member_id").alias("to_member_id"))).distinct()
-    short = (barred.join(everyone, "from_member_id").join(ranked, ["from_gender", "to_member_id"])
-             .groupBy("from_member_id", "from_gender", "to_gender")
-             .agg(F.count(F.lit(1)).alias("_barred"), F.count_if(F.col("_n") < shortlist).alias("_listed"))
-             .where(shortlist - F.col("_listed") < top))
-    further = (short.withColumn("_n", F.explode(F.sequence(F.lit(shortlist).cast("bigint"), F.col("_barred") + top - 1)))
+    counts = stored(barred.join(everyone, "from_member_id").join(ranked, ["from_gender", "to_member_id"])
+                    .groupBy("from_member_id", "from_gender", "to_gender")
+                    .agg(F.count(F.lit(1)).alias("_barred"), F.count_if(F.col("_n") < shortlist).alias("_listed")), "favourites")
+    further = (counts.where(shortlist - F.col("_listed") < top)
+               .withColumn("_n", F.explode(F.sequence(F.lit(shortlist).cast("bigint"), F.col("_barred") + top - 1)))
                .join(ranked, ["from_gender", "to_gender", "_n"]))
     predicted = F.least(F.greatest(mean + F.col("liked") + F.coalesce("taste", F.lit(0.0)), F.lit(1.0)), F.lit(10.0))
+    listed = (everyone.join(F.broadcast(candidates.select("from_gender", "to_gender").distinct()), "from_gender")
+              .join(counts.select("from_member_id", "to_gender", "_listed"), ["from_member_id", "to_gender"], "left")
+              .join(F.broadcast(candidates), ["from_gender", "to_gender"])
+              .where(F.col("_n") < top + F.coalesce("_listed", F.lit(0))))
     offered = [*pair, "to_gender", "liked"]
-    fresh = (everyone.join(candidates, "from_gender").select(*offered).union(further.select(*offered))
+    fresh = (listed.select(*offered).union(further.select(*offered))
              .where("from_member_id <> to_member_id").join(seen, pair, "left_anti")
              .join(taste, ["from_member_id", "to_gender"], "left").withColumn("predicted_rating", predicted))
     order = Window.partitionBy("from_member_id").orderBy(F.desc("predicted_rating"), F.desc("liked"), "to_member_id")

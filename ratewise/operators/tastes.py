@@ -4,10 +4,13 @@ A factor model gives raters and rated members short vectors whose product tells
 largest products are found by hashing: rated members are scaled into the unit ball and lifted onto
 the sphere above it, where the largest product is the smallest angle. Random planes then cut
 the sphere into buckets, and a rater meets only those who share a bucket in one of several tables.
+The few longest vectors, which make most of the largest products, meet every rater.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.recommendation import ALS
@@ -27,6 +30,10 @@ TABLES = 16
 PROBES = 4
 BUCKET = 16
 
+#: Vectors that every rater's is compared with, and ranges of length among the others.
+LONGEST = 4096
+RANGES = 12
+
 
 def learn_tastes(scores: DataFrame, rank: int = RANK, seed: int = 7) -> tuple[float, DataFrame, DataFrame]:
     """The mean score, and ``member_id, vector`` of raters and of rated members.
@@ -78,27 +85,73 @@ def _bucketed(vectors: DataFrame, planes: np.ndarray, longest: float, probes: in
 
 
 def best_matches(raters: DataFrame, rated: DataFrame, barred: DataFrame, top: int, rank: int = RANK,
-                 tables: int = TABLES, probes: int = PROBES, seed: int = 7) -> DataFrame:
+                 tables: int = TABLES, probes: int = PROBES, seed: int = 7, longest: int = LONGEST) -> DataFrame:
     """``from_member_id, to_member_id, product``: for each rater, the ``top`` largest products found.
 
-    Pairs in ``barred`` are left out. The number of buckets grows with the rated members, so a rater
-    meets about as many of them however many there are.
+    Pairs in ``barred`` are left out. The ``longest`` vectors are compared with every rater's, which
+    tells how large a product must be to matter. The others are hashed apart by length, each range half as long
+    as the one before, since short vectors would share a bucket next to long ones. A rater looks only into ranges
+    that can hold a product large enough, and only such products are shuffled.
     """
     ship_package(raters.sparkSession)
-    n, longest = rated.agg(F.count(F.lit(1)), F.sqrt(F.max(_product("vector", "vector", rank)))).first()
-    bits = max(1, int(np.ceil(np.log2(max(n, 1) / BUCKET))))
-    planes = np.random.default_rng(seed).normal(size=(tables, rank + 1, bits))
-    # Stored, so that Spark can split a bucket that very many raters look into.
-    searching = stored(_bucketed(raters, planes, 1.0, min(probes, bits))
-                       .select(F.col("member_id").alias("from_member_id"), F.col("vector").alias("taste"), "bucket"), "tastes")
-    filed = stored(_bucketed(rated, planes, longest or 1.0, 0)
-                   .select(F.col("member_id").alias("to_member_id"), "vector", "bucket"), "tastes")
-    pairs = (searching.join(filed, "bucket").where("from_member_id <> to_member_id")
-             .select("from_member_id", "to_member_id", _product("taste", "vector", rank).alias("product"))
-             .join(barred, ["from_member_id", "to_member_id"], "left_anti"))
-    # A pair that met in several tables has one product and so one rank.
+    pair = ["from_member_id", "to_member_id"]
     order = Window.partitionBy("from_member_id").orderBy(F.desc("product"), "to_member_id")
-    return pairs.withColumn("_n", F.dense_rank().over(order)).where(F.col("_n") <= top).drop("_n").distinct()
+
+    def ranked(found: DataFrame) -> DataFrame:
+        # A pair that met in several tables has one product and so one rank.
+        return found.withColumn("_n", F.dense_rank().over(order)).where(F.col("_n") <= top)
+
+    size = F.sqrt(_product("vector", "vector", rank))
+    head = stored(rated.orderBy(F.desc(size), "member_id").limit(longest)
+                  .select(F.col("member_id").alias("to_member_id"), "vector"), "tastes")
+    listed = head.collect()
+    ids, vectors = np.array([r[0] for r in listed], np.int64), np.array([r[1] for r in listed], float).reshape(-1, rank)
+
+    def nearest(tastes: pd.Series, wanted: pd.Series) -> pd.Series:
+        found = []
+        for start in range(0, len(tastes), 256):
+            products = np.stack(tastes.iloc[start:start + 256].to_numpy()).astype(float) @ vectors.T
+            for row, n in zip(products, np.minimum(wanted.iloc[start:start + 256], len(ids)), strict=True):
+                found.append(ids[np.argpartition(-row, n - 1)[:n]] if n else ids)
+        return pd.Series(found)
+
+    # As many more as a rater has barred, and one for themselves.
+    barred_here = (barred.join(F.broadcast(head), "to_member_id", "left_semi").distinct()
+                   .groupBy(F.col("from_member_id").alias("member_id")).agg(F.count(F.lit(1)).alias("n")))
+    wanted = top + 1 + F.coalesce("n", F.lit(0))
+    near = (raters.join(barred_here, "member_id", "left")
+            .select(F.col("member_id").alias("from_member_id"), F.col("vector").alias("taste"),
+                    F.explode(F.pandas_udf(nearest, "array<bigint>")("vector", wanted)).alias("to_member_id"))
+            .join(F.broadcast(head), "to_member_id").where("from_member_id <> to_member_id")
+            .select(*pair, _product("taste", "vector", rank).alias("product")).join(barred, pair, "left_anti"))
+    found = stored(ranked(near), "tastes")
+
+    rest = stored(rated.join(F.broadcast(head), rated.member_id == head.to_member_id, "left_anti")
+                  .withColumn("size", size), "tastes")
+    limit = rest.agg(F.max("size")).first()[0]
+    if not limit:  # none left, or only such that say nothing
+        return found.drop("_n").distinct()
+    halvings = F.least(F.floor(F.log2(limit / F.col("size"))), F.lit(RANGES - 1))
+    rest = rest.withColumn("range", F.coalesce(halvings, F.lit(RANGES - 1)).cast("int"))
+    least = found.where(F.col("_n") == top).select(F.col("from_member_id").alias("member_id"), F.col("product").alias("least"))
+    searchers = stored(raters.join(least, "member_id", "left")
+                       .withColumn("least", F.coalesce("least", F.lit(float("-inf")))).withColumn("size", size), "tastes")
+    planes = np.random.default_rng(seed).normal(size=(tables, rank + 1, 62))
+    searching, filed = [], []
+    for number, n in sorted(rest.groupBy("range").count().collect()):
+        bits, reach = max(1, int(np.ceil(np.log2(n / BUCKET)))), limit / 2 ** number
+        some = planes[..., :bits]
+        searching.append(_bucketed(searchers.where(F.col("size") * reach * (1 + 1e-9) > F.col("least")), some, 1.0, min(probes, bits))
+                         .select(F.col("member_id").alias("from_member_id"), F.col("vector").alias("taste"), "least",
+                                 F.lit(number).alias("range"), "bucket"))
+        filed.append(_bucketed(rest.where(F.col("range") == number), some, reach, 0)
+                     .select(F.col("member_id").alias("to_member_id"), "vector", "range", "bucket"))
+    # Stored, so that Spark can split a bucket that very many raters look into.
+    searching, filed = (stored(reduce(DataFrame.union, parts), "tastes") for parts in (searching, filed))
+    met = (searching.join(filed, ["range", "bucket"]).withColumn("product", _product("taste", "vector", rank))
+           .where("from_member_id <> to_member_id and product >= least").select(*pair, "product")
+           .join(barred, pair, "left_anti"))
+    return ranked(found.drop("_n").union(met)).drop("_n").distinct()
 
 
 def recommend_by_taste(history: DataFrame, suggestions: DataFrame, genders: DataFrame, top: int = 10) -> DataFrame:
@@ -113,15 +166,15 @@ def recommend_by_taste(history: DataFrame, suggestions: DataFrame, genders: Data
                     .groupBy(*pair).agg(F.max_by("rating", "suggestion_id").alias("rating")), "tastes")
     ratings = history.select("line_no", *pair, "rating").union(
         scores.select(F.lit(-1).cast("bigint"), *pair, "rating"))
-    favourites = recommend_members(ratings, genders, top).drop("rank")
     if scores.isEmpty():
-        found = favourites
+        found = recommend_members(ratings, genders, top).drop("rank")
     else:
         mean, raters, rated = learn_tastes(scores)
         own = stored(best_matches(raters, rated, ratings.select(*pair), top).select(*pair, F.least(
             F.greatest(mean + F.col("product"), F.lit(1.0)), F.lit(10.0)).alias("predicted_rating"), "product"), "tastes")
         served = own.groupBy("from_member_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= top)
-        more = (favourites.join(served, "from_member_id", "left_anti").join(own, pair, "left_anti")
+        favourites = recommend_members(ratings, genders, top, without=served.select("from_member_id")).drop("rank")
+        more = (favourites.join(own, pair, "left_anti")
                 .withColumn("product", F.lit(None).cast("double")))
         found = own.unionByName(more)
     # Scores end at 10, so the product decides among the very best.

@@ -49,6 +49,20 @@ def test_search_finds_the_largest_products(spark, n_rated):
     assert len(exact & got) >= 0.9 * len(exact)
 
 
+def test_search_among_short_vectors_next_to_long_ones(spark):
+    rng = np.random.default_rng(3)
+    # Nearly all are very short next to a few long ones, which once put them into one bucket together.
+    u, v = rng.normal(size=(400, 4)), rng.normal(size=(5000, 4)) * np.r_[np.full(12, 50.0), rng.uniform(0.2, 1, 4988)][:, None]
+    raters, rated = (spark.createDataFrame([(i + first, x.tolist()) for i, x in enumerate(m)], "member_id long, vector array<float>")
+                     for m, first in ((u, 10_000), (v, 0)))
+    barred = spark.createDataFrame([(i + 10_000, j) for i in range(400) for j in range(12)], NO_PAIRS)
+    found = best_matches(raters, rated, barred, 10, longest=40).toPandas()
+    products = u @ v.T
+    products[:, :12] = -np.inf
+    exact = {(i + 10_000, j) for i, row in enumerate(np.argsort(-products, axis=1)[:, :10].tolist()) for j in row}
+    assert len(exact & set(zip(found.from_member_id, found.to_member_id))) >= 0.9 * len(exact)
+
+
 def test_search_recall_on_learned_tastes(spark, sf001):
     _, raters, rated = learn_tastes(_latest(read_input(spark, sf001, "suggestion_ratings")))
     found = best_matches(raters, rated, spark.createDataFrame([], NO_PAIRS), 10).toPandas()
