@@ -104,14 +104,20 @@ def circles(history: DataFrame) -> DataFrame:
     degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n_links"))
     ends = (links.join(degree.selectExpr("id a", "struct(n_links, id) ka"), "a")
             .join(degree.selectExpr("id b", "struct(n_links, id) kb"), "b"))
+    # Each member's outgoing links in one list, the least linked partner first.
+    partners = F.transform(F.array_sort(F.collect_list("high")), lambda x: x["id"])
     out = stored(ends.select(F.least("ka", "kb").alias("low"), F.greatest("ka", "kb").alias("high"))
-                 .selectExpr("low.id low", "high.id high", "high.n_links high_links"), "circles")
-    first = out.selectExpr("low", "high mid", "high_links mid_links")
-    corners = (first.join(out, "low")
-               .where("mid_links < high_links or (mid_links = high_links and mid < high)").select("low", "mid", "high"))
-    triangles = corners.join(out.selectExpr("low mid", "high"), ["mid", "high"])
-    per_member = (triangles.select(F.explode(F.array("low", "mid", "high")).alias("id"))
-                  .groupBy("id").agg(F.count(F.lit(1)).alias("n_triangles")))
+                 .groupBy(F.col("low.id").alias("low")).agg(partners.alias("partners")), "circles")
+    # A partner is sent the list of those behind them, rather than one row for each, and looks for their own among these.
+    corners = (out.select("low", "partners", F.posexplode("partners").alias("at", "mid"))
+               .where(F.col("at") < F.size("partners") - 1)
+               .select("low", "mid", F.slice("partners", F.col("at") + 2, F.size("partners")).alias("others")))
+    closed = (corners.join(out.select(F.col("low").alias("mid"), "partners"), "mid")
+              .select("low", "mid", F.array_intersect("others", "partners").alias("high")).where(F.size("high") > 0))
+    n = F.size("high").cast("bigint")
+    found = F.concat(F.array(F.struct(F.col("low").alias("id"), n.alias("n")), F.struct(F.col("mid").alias("id"), n.alias("n"))),
+                     F.transform("high", lambda x: F.struct(x.alias("id"), F.lit(1).cast("bigint").alias("n"))))
+    per_member = closed.select(F.inline(found)).groupBy("id").agg(F.sum("n").alias("n_triangles"))
     pairs = F.col("n_links") * (F.col("n_links") - 1) / 2
     return (distinct_endpoints(history).join(degree, "id", "left").join(per_member, "id", "left")
             .na.fill(0, ["n_links", "n_triangles"])

@@ -45,3 +45,12 @@ def test_circles(spark):
     df = spark.createDataFrame(rows, "line_no long, from_member_id long, to_member_id long")
     got = {r.id: (r.n_links, r.n_triangles, round(r.clustering, 4)) for r in members.circles(df).collect()}
     assert got == {1: (2, 1, 1.0), 2: (2, 1, 1.0), 3: (3, 1, 0.3333), 4: (1, 0, 0.0), 5: (0, 0, 0.0), 6: (0, 0, 0.0)}
+
+
+def test_circles_send_one_row_per_link_not_per_pair_of_partners(spark):
+    # Thirty members who all rate each other: 435 links, 4,060 triangles.
+    history = spark.createDataFrame([(i, j) for i in range(30) for j in range(i)], "from_member_id long, to_member_id long")
+    found = members.circles(history)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Join" in line and "mid" in line and "high" in line]
+    assert {(r.id, r.n_links, r.n_triangles, r.clustering) for r in found.collect()} == {(i, 29, 406, 1.0) for i in range(30)}
