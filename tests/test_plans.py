@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from ratewise.operators import activity, feed as feed_ops
-from ratewise.plans import feed as feed_plans, movies as movie_plans
+from ratewise.plans import feed as feed_plans, movies as movie_plans, timeline
 from ratewise.sources.tables import read_input
 
 
@@ -50,3 +50,11 @@ def test_copies_of_messages_are_dropped_by_hashing(spark, sf0001):
 
 def test_matches_read_the_feed_once(spark, sf0001):
     assert plan(feed_plans.mutual_matches(spark, sf0001)).count("FileScan") == 1
+
+
+def test_sessions_follow_from_sums_without_a_join(spark, sf0001):
+    assert "Join" not in plan(feed_plans.rater_sessions(spark, sf0001))
+
+
+def test_trigrams_are_counted_outside_the_join_that_finds_titles(spark, sf0001):
+    assert "Join" not in plan(timeline.similar_titles(spark, sf0001))
