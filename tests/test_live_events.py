@@ -54,6 +54,19 @@ def test_a_message_a_day_late_counts_once(spark, tmp_path):
     assert {r.from_member_id: r.n_ratings for r in monitor.rater_counts(table).collect()} == {1: 3, 2: 1}
 
 
+def test_matches_across_batches_and_recent_ratings_are_bounded(spark, tmp_path):
+    # Two members rate each other within one batch, across batches, and too late; then the watermark passes it all.
+    day = 1_777_852_800
+    batches = [[(day, 1, 2), (day + 10, 2, 1), (day + 20, 2, 1)], [(day + 1810, 1, 2), (day + 5000, 2, 1)], [(day + 86_400, 3, 4)]]
+    table = encounters.match_table(spark, str(tmp_path / "t"))
+    table.rewrite_every = 3
+    ingest.run_until_drained(encounters.start_matches(_messages(spark, str(tmp_path / "feed"), batches), table, str(tmp_path / "c"),
+                                                      trigger=DRAIN))
+    found = {(int(r.rated_at.timestamp()) - day, int(r.answered_at.timestamp()) - day) for r in encounters.matches(table).collect()}
+    assert found == {(0, 10), (10, 1810), (20, 1810)}
+    assert [r.from_member_id for r in encounters.recent_ratings(table).stored_rows().collect()] == [3]
+
+
 def test_late_ratings_join_two_alerts(spark, tmp_path):
     day = 1_777_852_800
     bursts_apart = [(day + 100, r, 7) for r in range(6)] + [(day + 200, r, 7) for r in range(6)]
