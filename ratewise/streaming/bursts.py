@@ -83,7 +83,8 @@ def _follow(more_than: int, span: int, key: tuple, frames: Iterator[pd.DataFrame
 
     # What lies before the settled second no message can change, so it is taken from what was sent.
     before = cut(sent, settled)
-    alerts = joined(before, bursts(seconds, counts, more_than, span, settled))
+    # Most members never receive enough for an alert, whenever it came.
+    alerts = joined(before, bursts(seconds, counts, more_than, span, settled) if counts.sum() > more_than else [])
     news = [a for a in alerts if a not in sent]
     gone = {a[0] for a in sent} - {a[0] for a in alerts}
 
@@ -92,7 +93,8 @@ def _follow(more_than: int, span: int, key: tuple, frames: Iterator[pd.DataFrame
     state.update((seconds[recent].tolist(), counts[recent].tolist(), now, [a for a in alerts if a[1] >= now - 1]))
     state.setTimeoutTimestamp(int(seconds[-1] + span + 1) * 1000)
     rows = [(key[0], a, e, p) for a, e, p in news] + [(key[0], a, a, 0) for a in sorted(gone)]
-    yield pd.DataFrame(np.array(rows, np.int64).reshape(-1, 4), columns=["member_id", "first", "last", "peak"])
+    if rows:
+        yield pd.DataFrame(np.array(rows, np.int64).reshape(-1, 4), columns=["member_id", "first", "last", "peak"])
 
 
 def burst_changes(feed: DataFrame, more_than: int = 5, span: int = 60, watermark: str = "7 hours") -> DataFrame:

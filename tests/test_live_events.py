@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from ratewise import schemas
@@ -109,3 +111,10 @@ def test_bursts_equal_a_count_of_every_second():
                 else:
                     expected.append((s, s, c))
         assert bursts.bursts(seconds, counts, 5, 60, 100) == expected
+
+
+def test_members_without_news_send_nothing():
+    state = SimpleNamespace(hasTimedOut=False, exists=False, getCurrentWatermarkMs=lambda: 0, update=lambda value: None,
+                            setTimeoutTimestamp=lambda ms: None)
+    sent = {n: [len(f) for f in bursts._follow(5, 60, (7,), iter([pd.DataFrame({"second": [100] * n})]), state)] for n in (5, 6)}
+    assert sent == {5: [], 6: [1]}
