@@ -1,7 +1,8 @@
 """Alerts while a member is receiving unusually many ratings.
 
 Each member has a state: how many ratings arrived in each recent second, and the alerts that can
-still change. It is freed by a timer once the watermark has passed the last of them.
+still change. It is freed by a timer once the watermark has passed the last of them. The states of
+a group of members are kept together.
 """
 
 from __future__ import annotations
@@ -29,8 +30,11 @@ ALERTS = T.StructType([
     T.StructField("peak", T.LongType()),
 ])
 
-_STATE = ("seconds array<bigint>, counts array<bigint>, settled bigint, "
-          "alerts array<struct<start:bigint,end:bigint,peak:bigint>>")
+_STATE = ("members array<struct<id:bigint,seconds:array<bigint>,counts:array<bigint>,settled:bigint,"
+          "alerts:array<struct<start:bigint,end:bigint,peak:bigint>>>>")
+
+#: Members are followed in so many groups at most: handing a group to Python costs far more than a member's own work.
+GROUPS = 1 << 11
 
 Alert = tuple[int, int, int]
 
@@ -66,35 +70,46 @@ def joined(open_: Alert | None, later: list[Alert]) -> list[Alert]:
     return [open_, *later]
 
 
-def _follow(more_than: int, span: int, key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    arrived, n = np.unique(np.concatenate([f["second"].to_numpy() for f in frames]), return_counts=True)
-    seconds, counts, settled, sent = state.get if state.exists else ([], [], int(arrived[0]), [])
+def followed(more_than: int, span: int, arrived: np.ndarray, was: tuple | None, watermark: int) -> tuple[tuple, list[Alert]]:
+    """A member's next state after ratings in the ``arrived`` seconds, and their new, changed and withdrawn alerts."""
+    arrived, n = np.unique(arrived, return_counts=True)
+    seconds, counts, settled, sent = was or ([], [], int(arrived[0]), [])
     sent = [tuple(a) for a in sent]
     seconds, place = np.unique(np.concatenate([np.array(seconds, np.int64), arrived]), return_inverse=True)
     counts = np.bincount(place, np.concatenate([np.array(counts, np.int64), n]), len(seconds)).astype(np.int64)
-    settled = min(settled, int(arrived[0])) if not state.exists else settled
-
-    def cut(alerts: list[Alert], at: int) -> Alert | None:
-        """The part before ``at`` of the alert that covers the second before it."""
-        return next(((a, at - 1, p) for a, e, p in alerts if a < at <= e + 1), None)
 
     # What lies before the settled second no message can change, so it is taken from what was sent.
-    before = cut(sent, settled)
+    before = next(((a, settled - 1, p) for a, e, p in sent if a < settled <= e + 1), None)
     # Most members never receive enough for an alert, whenever it came.
     alerts = joined(before, bursts(seconds, counts, more_than, span, settled) if counts.sum() > more_than else [])
-    news = [a for a in alerts if a not in sent]
     gone = {a[0] for a in sent} - {a[0] for a in alerts}
 
-    now = max(settled, state.getCurrentWatermarkMs() // 1000)
+    now = max(settled, watermark)
     recent = seconds > now - span
-    state.update((seconds[recent].tolist(), counts[recent].tolist(), now, [a for a in alerts if a[1] >= now - 1]))
-    state.setTimeoutTimestamp(int(seconds[-1] + span + 1) * 1000)
-    rows = [(key[0], a, e, p) for a, e, p in news] + [(key[0], a, a, 0) for a in sorted(gone)]
+    state = seconds[recent].tolist(), counts[recent].tolist(), now, [a for a in alerts if a[1] >= now - 1]
+    return state, [a for a in alerts if a not in sent] + [(a, a, 0) for a in sorted(gone)]
+
+
+def _follow(more_than: int, span: int, key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    watermark = state.getCurrentWatermarkMs() // 1000
+    stored = state.get[0] if state.exists else []
+    members = {m: (seconds, counts, settled, [tuple(a) for a in sent]) for m, seconds, counts, settled, sent in stored}
+    rows = []
+    if not state.hasTimedOut:
+        arrived = pd.concat(list(frames))
+        for member, seconds in arrived.groupby("to_member_id")["second"]:
+            members[member], news = followed(more_than, span, seconds.to_numpy(), members.get(member), watermark)
+            rows += [(member, *a) for a in news]
+    # Once the last rating has left the span for good, no alert of a member can change.
+    ends = {m: max([t + span + 1 for t in s[0][-1:]] + [a[1] + 2 for a in s[3]], default=0) for m, s in members.items()}
+    members = {m: s for m, s in members.items() if ends[m] >= watermark}
+    if members:
+        state.update(([(int(m), *s) for m, s in members.items()],))
+        state.setTimeoutTimestamp(max(min(ends[m] for m in members), watermark + 1) * 1000)
+    elif state.exists:
+        state.remove()
     if rows:
-        yield pd.DataFrame(np.array(rows, np.int64).reshape(-1, 4), columns=["member_id", "first", "last", "peak"])
+        yield pd.DataFrame(np.array(rows, np.int64), columns=["member_id", "first", "last", "peak"])
 
 
 def burst_changes(feed: DataFrame, more_than: int = 5, span: int = 60, watermark: str = "7 hours") -> DataFrame:
@@ -103,7 +118,8 @@ def burst_changes(feed: DataFrame, more_than: int = 5, span: int = 60, watermark
     ratings = (feed_ops.accepted(feed_ops.classify(feed)).withWatermark("msg_ts", watermark)
                .dropDuplicatesWithinWatermark(["topic_partition", "msg_offset"])
                .select("to_member_id", "msg_ts", F.unix_seconds("msg_ts").alias("second")))
-    changes = ratings.groupBy("to_member_id").applyInPandasWithState(
+    grouped = ratings.withColumn("group", F.pmod(F.xxhash64("to_member_id"), F.lit(GROUPS)))
+    changes = grouped.groupBy("group").applyInPandasWithState(
         partial(_follow, more_than, span), "member_id bigint, first bigint, last bigint, peak bigint", _STATE,
         "append", GroupStateTimeout.EventTimeTimeout)
     return changes.select("member_id", F.timestamp_seconds("first").alias("started_at"),

@@ -116,5 +116,6 @@ def test_bursts_equal_a_count_of_every_second():
 def test_members_without_news_send_nothing():
     state = SimpleNamespace(hasTimedOut=False, exists=False, getCurrentWatermarkMs=lambda: 0, update=lambda value: None,
                             setTimeoutTimestamp=lambda ms: None)
-    sent = {n: [len(f) for f in bursts._follow(5, 60, (7,), iter([pd.DataFrame({"second": [100] * n})]), state)] for n in (5, 6)}
+    sent = {n: [len(f) for f in bursts._follow(5, 60, (0,), iter([pd.DataFrame({"to_member_id": [7] * n, "second": [100] * n})]), state)]
+            for n in (5, 6)}
     assert sent == {5: [], 6: [1]}
