@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ratewise.operators.graph import distinct_endpoints
 from ratewise.session import stored
 
+#: The most ratings, on average, in one part of those that ``fair_scores`` goes through in every round.
+RATINGS_PER_PART = 4_000_000
+
 
 def profiles(ratings: DataFrame, genders: DataFrame) -> DataFrame:
     """Gender, ratings given and received, and mutual ratings of every member known to either table.
@@ -36,6 +40,12 @@ def profiles(ratings: DataFrame, genders: DataFrame) -> DataFrame:
         F.sum("mutual").alias("n_mutual"))
 
 
+def dealt_out(ratings: DataFrame, end: str, parts: int) -> DataFrame:
+    """Raters and rated members, kept on the executors' disks by one ``end``; rows dealt out alike join them where they are."""
+    return (ratings.select("from_member_id", "to_member_id").repartition(parts, end).sortWithinPartitions(end)
+            .persist(StorageLevel.DISK_ONLY))
+
+
 def fair_scores(ratings: DataFrame, damping: float = 5.0, tolerance: float = 1e-5,
                 max_rounds: int = 500) -> DataFrame:
     """Each rated member's mean score, corrected for how generous or harsh their raters are.
@@ -45,12 +55,13 @@ def fair_scores(ratings: DataFrame, damping: float = 5.0, tolerance: float = 1e-
     raters' offsets follow from those of the members they rate, so only the latter are solved for, by
     conjugate gradients. A round spreads one number per member over the ratings and back, two
     aggregations that combine before they shuffle, and writes one row per rated member to the
-    shared work folder. It stops once no offset can be further than ``tolerance`` from its value at
-    the minimum, and fails after ``max_rounds``.
+    shared work folder. The ratings themselves are dealt out once, by rated member and by rater, and
+    stay in place: rounds only move numbers to them. It stops once no offset can be further than
+    ``tolerance`` from its value at the minimum, and fails after ``max_rounds``.
     """
     spark = ratings.sparkSession
     ratings = stored(ratings.select("from_member_id", "to_member_id", "rating"), "fair_scores")
-    mean = ratings.agg(F.avg("rating")).first()[0] or 0.0
+    n_ratings, mean = ratings.agg(F.count("rating"), F.coalesce(F.avg("rating"), F.lit(0.0))).first()
     n, damp = F.count(F.lit(1)), F.lit(damping)
 
     # The rest a rater leaves unexplained, and how much of a common shift their own offset would absorb.
@@ -67,27 +78,35 @@ def fair_scores(ratings: DataFrame, damping: float = 5.0, tolerance: float = 1e-
     # With no rated member there is nothing to solve; otherwise errors are at most rest / weight / slack.
     slack = 1.0 - (seen.get["shift"] or 0.0)
 
-    for _ in range(max_rounds):
-        spread = stored(ratings.join(state.selectExpr("member_id to_member_id", "step"), "to_member_id")
-                        .groupBy("from_member_id").agg((F.sum("step") / (n + damp)).alias("echo")), "fair_scores")
-        back = (ratings.join(spread, "from_member_id").groupBy(F.col("to_member_id").alias("member_id"))
-                .agg(F.sum("echo").alias("echo")))
-        moved = state.join(back, "member_id").withColumn("pull", weight * F.col("step") - F.col("echo")).drop("echo")
-        seen = Observation()
-        moved = stored(moved.observe(
-            seen, F.max(F.abs("rest") / weight).alias("worst"), F.sum(F.col("step") * F.col("pull")).alias("step_pull"),
-            F.sum(F.col("rest") * F.col("rest") / weight).alias("rest_rest"),
-            F.sum(F.col("rest") * F.col("pull") / weight).alias("rest_pull"),
-            F.sum(F.col("pull") * F.col("pull") / weight).alias("pull_pull")), "fair_scores")
-        s = seen.get
-        if (s["worst"] or 0.0) <= tolerance * slack:
-            return state.select("member_id", "n_raters", "avg_rating", (mean + F.col("found")).alias("fair_score"))
-        length = s["rest_rest"] / s["step_pull"]
-        left = max(s["rest_rest"] - 2 * length * s["rest_pull"] + length * length * s["pull_pull"], 0.0)
-        rest = F.col("rest") - length * F.col("pull")
-        state = moved.select("member_id", "n_raters", "avg_rating", rest.alias("rest"),
-                             (F.col("found") + length * F.col("step")).alias("found"),
-                             (rest / weight + left / s["rest_rest"] * F.col("step")).alias("step"))
+    # Few parts let each add up much of what it sends to one member.
+    parts = max(spark.sparkContext.defaultParallelism, -(-n_ratings // RATINGS_PER_PART))
+    by_member, by_rater = (dealt_out(ratings, end, parts) for end in ("to_member_id", "from_member_id"))
+    try:
+        for _ in range(max_rounds):
+            steps = state.selectExpr("member_id to_member_id", "step").repartition(parts, "to_member_id")
+            spread = (by_member.join(steps, "to_member_id").groupBy("from_member_id")
+                      .agg((F.sum("step") / (n + damp)).alias("echo")).repartition(parts, "from_member_id"))
+            back = (by_rater.join(spread, "from_member_id").groupBy(F.col("to_member_id").alias("member_id"))
+                    .agg(F.sum("echo").alias("echo")))
+            moved = state.join(back, "member_id").withColumn("pull", weight * F.col("step") - F.col("echo")).drop("echo")
+            seen = Observation()
+            moved = stored(moved.observe(
+                seen, F.max(F.abs("rest") / weight).alias("worst"), F.sum(F.col("step") * F.col("pull")).alias("step_pull"),
+                F.sum(F.col("rest") * F.col("rest") / weight).alias("rest_rest"),
+                F.sum(F.col("rest") * F.col("pull") / weight).alias("rest_pull"),
+                F.sum(F.col("pull") * F.col("pull") / weight).alias("pull_pull")), "fair_scores")
+            s = seen.get
+            if (s["worst"] or 0.0) <= tolerance * slack:
+                return state.select("member_id", "n_raters", "avg_rating", (mean + F.col("found")).alias("fair_score"))
+            length = s["rest_rest"] / s["step_pull"]
+            left = max(s["rest_rest"] - 2 * length * s["rest_pull"] + length * length * s["pull_pull"], 0.0)
+            rest = F.col("rest") - length * F.col("pull")
+            state = moved.select("member_id", "n_raters", "avg_rating", rest.alias("rest"),
+                                 (F.col("found") + length * F.col("step")).alias("found"),
+                                 (rest / weight + left / s["rest_rest"] * F.col("step")).alias("step"))
+    finally:
+        by_member.unpersist()
+        by_rater.unpersist()
     raise RuntimeError(f"fair scores did not settle within {max_rounds} rounds")
 
 

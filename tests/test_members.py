@@ -40,6 +40,19 @@ def test_fair_scores_without_ratings(spark):
     assert _fair(spark, []) == {}
 
 
+def test_ratings_dealt_out_are_not_shuffled_again(spark):
+    ratings = spark.range(200).selectExpr("id % 20 from_member_id", "id % 7 to_member_id")
+    kept = members.dealt_out(ratings, "to_member_id", 5)
+    try:
+        steps = spark.range(7).selectExpr("id to_member_id", "id step").repartition(5, "to_member_id")
+        joined = kept.join(steps.hint("merge"), "to_member_id")
+        assert joined.count() == 200
+        above_ratings = joined._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+        assert "InMemoryTableScan" in above_ratings and "Exchange" not in above_ratings
+    finally:
+        kept.unpersist()
+
+
 def test_circles(spark):
     rows = [(0, 1, 2), (1, 2, 1), (2, 2, 3), (3, 3, 1), (4, 3, 4), (5, 5, 5), (6, 6, None)]
     df = spark.createDataFrame(rows, "line_no long, from_member_id long, to_member_id long")
