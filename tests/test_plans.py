@@ -58,3 +58,8 @@ def test_sessions_follow_from_sums_without_a_join(spark, sf0001):
 
 def test_trigrams_are_counted_outside_the_join_that_finds_titles(spark, sf0001):
     assert "Join" not in plan(timeline.similar_titles(spark, sf0001))
+
+
+def test_earlier_scores_are_found_in_one_pass_unless_a_pair_is_busy(spark, sf0001):
+    text = plan(timeline.returned_scores(spark, sf0001))
+    assert text.count("FileScan") == 1 and "Join" not in text
