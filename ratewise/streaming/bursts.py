@@ -1,8 +1,9 @@
 """Alerts while a member is receiving unusually many ratings.
 
 Each member has a state: how many ratings arrived in each recent second, and the alerts that can
-still change. It is freed by a timer once the watermark has passed the last of them. The states of
-a group of members are kept together.
+still change. It is freed once the watermark has passed them, when the member's group gets its next
+ratings or a timer wakes it. The states of a group of members are kept together, as a few columns, and
+only members who received enough ratings for an alert are looked at one by one.
 """
 
 from __future__ import annotations
@@ -30,11 +31,13 @@ ALERTS = T.StructType([
     T.StructField("peak", T.LongType()),
 ])
 
-_STATE = ("members array<struct<id:bigint,seconds:array<bigint>,counts:array<bigint>,settled:bigint,"
-          "alerts:array<struct<start:bigint,end:bigint,peak:bigint>>>>")
+_STATE = ("settled bigint,members array<bigint>,seconds array<bigint>,counts array<bigint>,"
+          "alerts array<struct<member:bigint,start:bigint,end:bigint,peak:bigint>>")
 
 #: Members are followed in so many groups at most: handing a group to Python costs far more than a member's own work.
 GROUPS = 1 << 11
+#: Seconds of event time after which a group without new ratings is woken at the earliest, to free what it can.
+WAKE_AFTER = 600
 
 Alert = tuple[int, int, int]
 
@@ -70,42 +73,58 @@ def joined(open_: Alert | None, later: list[Alert]) -> list[Alert]:
     return [open_, *later]
 
 
-def followed(more_than: int, span: int, arrived: np.ndarray, was: tuple | None, watermark: int) -> tuple[tuple, list[Alert]]:
-    """A member's next state after ratings in the ``arrived`` seconds, and their new, changed and withdrawn alerts."""
-    arrived, n = np.unique(arrived, return_counts=True)
-    seconds, counts, settled, sent = was or ([], [], int(arrived[0]), [])
-    sent = [tuple(a) for a in sent]
-    seconds, place = np.unique(np.concatenate([np.array(seconds, np.int64), arrived]), return_inverse=True)
-    counts = np.bincount(place, np.concatenate([np.array(counts, np.int64), n]), len(seconds)).astype(np.int64)
+def per_second(members: np.ndarray, seconds: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows ordered by member and second, those of the same second added up."""
+    order = np.lexsort((seconds, members))
+    members, seconds = members[order], seconds[order]
+    first = np.flatnonzero(np.append(True, (members[1:] != members[:-1]) | (seconds[1:] != seconds[:-1])))
+    return members[first], seconds[first], np.add.reduceat(counts[order], first)
 
+
+def much_rated(members: np.ndarray, seconds: np.ndarray, counts: np.ndarray, more_than: int, span: int) -> np.ndarray:
+    """Members who received more than ``more_than`` ratings within some ``span``; rows come from ``per_second``."""
+    # A row for every rating, of which no second needs more than would raise an alert by themselves.
+    each = np.repeat(np.arange(len(members)), np.minimum(counts, more_than + 1))
+    start, end = each[:max(len(each) - more_than, 0)], each[more_than:]
+    return np.unique(members[start[(members[start] == members[end]) & (seconds[end] - seconds[start] < span)]])
+
+
+def changes(seconds: np.ndarray, counts: np.ndarray, more_than: int, span: int, settled: int,
+            sent: list[Alert]) -> tuple[list[Alert], list[Alert]]:
+    """A member's alerts, and which of them are new, changed or withdrawn since they were ``sent``."""
     # What lies before the settled second no message can change, so it is taken from what was sent.
     before = next(((a, settled - 1, p) for a, e, p in sent if a < settled <= e + 1), None)
-    # Most members never receive enough for an alert, whenever it came.
-    alerts = joined(before, bursts(seconds, counts, more_than, span, settled) if counts.sum() > more_than else [])
+    alerts = joined(before, bursts(seconds, counts, more_than, span, settled))
     gone = {a[0] for a in sent} - {a[0] for a in alerts}
-
-    now = max(settled, watermark)
-    recent = seconds > now - span
-    state = seconds[recent].tolist(), counts[recent].tolist(), now, [a for a in alerts if a[1] >= now - 1]
-    return state, [a for a in alerts if a not in sent] + [(a, a, 0) for a in sorted(gone)]
+    return alerts, [a for a in alerts if a not in sent] + [(a, a, 0) for a in sorted(gone)]
 
 
 def _follow(more_than: int, span: int, key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     watermark = state.getCurrentWatermarkMs() // 1000
-    stored = state.get[0] if state.exists else []
-    members = {m: (seconds, counts, settled, [tuple(a) for a in sent]) for m, seconds, counts, settled, sent in stored}
+    settled, *stored, alerts = state.get if state.exists else (None, [], [], [], [])
+    members, seconds, counts = (np.array(x, np.int64) for x in stored)
+    sent: dict[int, list[Alert]] = {}
+    for member, *alert in alerts:
+        sent.setdefault(member, []).append(tuple(alert))
     rows = []
     if not state.hasTimedOut:
-        arrived = pd.concat(list(frames))
-        for member, seconds in arrived.groupby("to_member_id")["second"]:
-            members[member], news = followed(more_than, span, seconds.to_numpy(), members.get(member), watermark)
+        arrived = pd.concat([f[["to_member_id", "second"]] for f in frames])
+        to, at = arrived["to_member_id"].to_numpy(), arrived["second"].to_numpy()
+        settled = int(at.min()) if settled is None else settled
+        members, seconds, counts = per_second(np.concatenate([members, to]), np.concatenate([seconds, at]),
+                                              np.concatenate([counts, np.ones(len(to), np.int64)]))
+        for member in np.intersect1d(much_rated(members, seconds, counts, more_than, span), to).tolist():
+            own = slice(np.searchsorted(members, member), np.searchsorted(members, member, "right"))
+            sent[member], news = changes(seconds[own], counts[own], more_than, span, settled, sent.get(member, []))
             rows += [(member, *a) for a in news]
-    # Once the last rating has left the span for good, no alert of a member can change.
-    ends = {m: max([t + span + 1 for t in s[0][-1:]] + [a[1] + 2 for a in s[3]], default=0) for m, s in members.items()}
-    members = {m: s for m, s in members.items() if ends[m] >= watermark}
-    if members:
-        state.update(([(int(m), *s) for m, s in members.items()],))
-        state.setTimeoutTimestamp(max(min(ends[m] for m in members), watermark + 1) * 1000)
+    # Later messages are newer than the watermark, so no alert that ended before it can change.
+    recent = seconds > watermark - span
+    members, seconds, counts = members[recent], seconds[recent], counts[recent]
+    alerts = [(member, *a) for member, own in sent.items() for a in own if a[1] >= watermark - 1]
+    if len(members) or alerts:
+        state.update((watermark, members.tolist(), seconds.tolist(), counts.tolist(), alerts))
+        free = np.concatenate([seconds + span, np.array([a[2] + 2 for a in alerts], np.int64)]).min()
+        state.setTimeoutTimestamp(max(int(free), watermark + WAKE_AFTER) * 1000)
     elif state.exists:
         state.remove()
     if rows:
@@ -119,11 +138,11 @@ def burst_changes(feed: DataFrame, more_than: int = 5, span: int = 60, watermark
                .dropDuplicatesWithinWatermark(["topic_partition", "msg_offset"])
                .select("to_member_id", "msg_ts", F.unix_seconds("msg_ts").alias("second")))
     grouped = ratings.withColumn("group", F.pmod(F.xxhash64("to_member_id"), F.lit(GROUPS)))
-    changes = grouped.groupBy("group").applyInPandasWithState(
+    found = grouped.groupBy("group").applyInPandasWithState(
         partial(_follow, more_than, span), "member_id bigint, first bigint, last bigint, peak bigint", _STATE,
         "append", GroupStateTimeout.EventTimeTimeout)
-    return changes.select("member_id", F.timestamp_seconds("first").alias("started_at"),
-                          F.timestamp_seconds("last").alias("ended_at"), "peak")
+    return found.select("member_id", F.timestamp_seconds("first").alias("started_at"),
+                        F.timestamp_seconds("last").alias("ended_at"), "peak")
 
 
 def start_burst_alerts(feed: DataFrame, table: KeyedTable, checkpoint: str, more_than: int = 5, span: int = 60,

@@ -81,6 +81,24 @@ def test_late_ratings_join_two_alerts(spark, tmp_path):
     assert len(found) == 1 and found[0][0] == 7 and found[0][2] - found[0][1] == 159 and found[0][3] == 12
 
 
+def test_late_ratings_before_a_members_first_raise_an_alert(spark, tmp_path):
+    day = 1_777_852_800
+    batches = [[(day + 200, r, 7) for r in range(6)], [(day + 50, r, 7) for r in range(7)]]
+    table = bursts.alert_table(spark, str(tmp_path / "t"))
+    ingest.run_until_drained(bursts.start_burst_alerts(_messages(spark, str(tmp_path / "feed"), batches), table, str(tmp_path / "c"),
+                                                       trigger=DRAIN))
+    assert {(int(r.started_at.timestamp()) - day, int(r.ended_at.timestamp()) - day, r.peak) for r in bursts.alerts(table).collect()} == {
+        (50, 109, 7), (200, 259, 6)}
+
+
+def test_much_rated_members_are_found_among_all():
+    rows = [(1, 10, 1), (1, 10, 5), (2, 0, 3), (2, 59, 3), (3, 0, 3), (3, 60, 3), (4, 0, 5), (5, 0, 1), (6, 7, 900)]
+    members, seconds, counts = bursts.per_second(*np.array(rows[::-1], np.int64).T)
+    assert list(zip(members, seconds, counts))[0] == (1, 10, 6) and len(members) == len(rows) - 1
+    assert bursts.much_rated(members, seconds, counts, 5, 60).tolist() == [1, 2, 6]
+    assert bursts.much_rated(members[:1], seconds[:1], counts[:1], 9, 60).tolist() == []
+
+
 def test_long_alert_survives_the_watermark_and_its_state_is_freed(spark, tmp_path):
     # One rating every 5 seconds for 20 minutes is one alert, although the watermark passes most of it.
     day = 1_777_852_800
