@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from ratewise.functions import lines
 from ratewise.operators import feed as feed_ops
 from ratewise.session import ship_package
 from ratewise.sources.keyed import KeyedTable
@@ -134,9 +135,13 @@ def _follow(more_than: int, span: int, key: tuple, frames: Iterator[pd.DataFrame
 def burst_changes(feed: DataFrame, more_than: int = 5, span: int = 60, watermark: str = "7 hours") -> DataFrame:
     """New, changed and withdrawn alerts as a stream."""
     ship_package(feed.sparkSession)
-    ratings = (feed_ops.accepted(feed_ops.classify(feed)).withWatermark("msg_ts", watermark)
-               .dropDuplicatesWithinWatermark(["topic_partition", "msg_offset"])
-               .select("to_member_id", "msg_ts", F.unix_seconds("msg_ts").alias("second")))
+    # A filter before the copies are dropped would parse each line again for every field it checks. Rejected
+    # lines get a time that is always late instead, so they leave with the late ones and don't move the watermark.
+    timed = feed_ops.classify(feed).select(
+        *feed_ops.MESSAGE_KEY, *lines.FIELDS, "reason",
+        F.when(F.col("reason").isNull(), F.col("msg_ts")).otherwise(F.timestamp_seconds(F.lit(0))).alias("msg_ts"))
+    distinct = timed.withWatermark("msg_ts", watermark).dropDuplicatesWithinWatermark([*feed_ops.MESSAGE_KEY])
+    ratings = feed_ops.accepted(distinct).select("to_member_id", "msg_ts", F.unix_seconds("msg_ts").alias("second"))
     grouped = ratings.withColumn("group", F.pmod(F.xxhash64("to_member_id"), F.lit(GROUPS)))
     found = grouped.groupBy("group").applyInPandasWithState(
         partial(_follow, more_than, span), "member_id bigint, first bigint, last bigint, peak bigint", _STATE,

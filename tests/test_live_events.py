@@ -91,6 +91,18 @@ def test_late_ratings_before_a_members_first_raise_an_alert(spark, tmp_path):
         (50, 109, 7), (200, 259, 6)}
 
 
+def test_alerts_parse_a_line_once_and_rejected_lines_have_no_time(spark, tmp_path, capsys):
+    # The first batch ends with a line made unreadable for this test, ten days ahead of all others.
+    day = 1_777_852_800
+    feed = _messages(spark, str(tmp_path / "feed"), [[(day, 1, 7), (day + 864_000, "x", 7)], [(day + 10, r, 7) for r in range(6)]])
+    bursts.burst_changes(feed).explain()
+    parsing = [step for step in capsys.readouterr().out.splitlines() if "regexp_extract" in step]
+    assert len(parsing) == 1 and "Filter" not in parsing[0]  # Spark matches the pattern once for all columns of a projection
+    table = bursts.alert_table(spark, str(tmp_path / "t"))
+    ingest.run_until_drained(bursts.start_burst_alerts(feed, table, str(tmp_path / "c"), trigger=DRAIN))
+    assert [(r.member_id, r.peak) for r in bursts.alerts(table).collect()] == [(7, 7)]
+
+
 def test_much_rated_members_are_found_among_all():
     rows = [(1, 10, 1), (1, 10, 5), (2, 0, 3), (2, 59, 3), (3, 0, 3), (3, 60, 3), (4, 0, 5), (5, 0, 1), (6, 7, 900)]
     members, seconds, counts = bursts.per_second(*np.array(rows[::-1], np.int64).T)
